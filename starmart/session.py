@@ -12,10 +12,16 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
+def local_session(
+    cores: str = "*",
+    shuffle_partitions: int = 8,
+    checkpoint_dir: str | None = None,
+    extra: dict[str, str] | None = None,
+) -> SparkSession:
     """A local session with the settings the jobs assume (AQE on, UTC, no UI).
 
     ``checkpoint_dir`` is only applied when the session has none, so a
@@ -25,6 +31,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir:
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):

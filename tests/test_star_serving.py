@@ -1,0 +1,33 @@
+import pytest
+
+from starmart.plans import queries as q
+from starmart.plans import reference_sql as ref
+from tests.compare import assert_same
+
+CASES = [
+    ("dim_countries", ref.DIM_COUNTRIES_SQL),
+    ("customer_territory", ref.CUSTOMER_TERRITORY_SQL),
+    ("sales_by_country", ref.SALES_BY_COUNTRY_SQL),
+    ("top_countries", ref.TOP_COUNTRIES_SQL),
+    ("sales_detail", ref.SALES_DETAIL_SQL),
+    ("sales_by_product_line", ref.SALES_BY_PRODUCT_LINE_SQL),
+    ("sales_by_product", ref.SALES_BY_PRODUCT_SQL),
+    ("dashboard_top_products", ref.DASHBOARD_TOP_PRODUCTS_SQL),
+    ("filter_options", ref.FILTER_OPTIONS_SQL),
+    ("product_preview", ref.PRODUCT_PREVIEW_SQL),
+    ("filter_date_range", ref.FILTER_DATE_RANGE_SQL),
+    ("filter_country", ref.FILTER_COUNTRY_SQL),
+    ("filter_product_line", ref.FILTER_PRODUCT_LINE_SQL),
+    ("sales_detail_datetime", ref.SALES_DETAIL_DATETIME_SQL),
+    ("star_join", ref.STAR_JOIN_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
+    assert_same(getattr(q, name)(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_at_sf0_01(spark, sf001, name, sql):
+    assert_same(getattr(q, name)(spark, sf001), sf001, sql)
