@@ -89,3 +89,8 @@ def to_total(c: Column | str) -> Column:
 def as_datetime(d: Column | str) -> Column:
     """A date as a wall-clock datetime at midnight, independent of session time zone."""
     return _col(d).cast("timestamp_ntz")
+
+
+def zero_total() -> Column:
+    """0.00 as a total, for groups with nothing to sum."""
+    return F.lit(0).cast(TOTAL)

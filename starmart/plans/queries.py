@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import serving, star
+from starmart.operators import breakdowns, customers, orders, serving, star
+from starmart.session import shared_root
 from starmart.sources.raw import read_source
 
 
@@ -122,3 +123,150 @@ def sales_detail_datetime(spark: SparkSession, root: str) -> DataFrame:
     return serving.detail_as_datetime(
         _detail(spark, root), start=dt.datetime(2004, 3, 1), end=dt.datetime(2004, 6, 30)
     )
+
+
+# --- customers -------------------------------------------------------------
+
+
+def _fact_and_customers(spark: SparkSession, root: str):
+    s = _star(spark, root)
+    return s["fact_orders"], s["dim_customers"]
+
+
+def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    fact, dc = _fact_and_customers(spark, root)
+    return customers.top_customers(fact, dc, 10)
+
+
+def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    fact, dc = _fact_and_customers(spark, root)
+    return customers.customer_order_summary(fact, dc)
+
+
+def sales_rep_performance(spark: SparkSession, root: str) -> DataFrame:
+    src = read_source(spark, root)
+    return customers.sales_rep_performance(_star(spark, root)["fact_orders"], src["customers"], src["employees"])
+
+
+def office_sales(spark: SparkSession, root: str) -> DataFrame:
+    src = read_source(spark, root)
+    return customers.office_sales(_star(spark, root)["fact_orders"], src["customers"], src["employees"], src["offices"])
+
+
+def payment_check_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return customers.payment_check_dedup(read_source(spark, root)["payments"])
+
+
+def customer_balance(spark: SparkSession, root: str) -> DataFrame:
+    fact, dc = _fact_and_customers(spark, root)
+    return customers.customer_balance(fact, dc, read_source(spark, root)["payments"])
+
+
+def credit_limit_exposure(spark: SparkSession, root: str) -> DataFrame:
+    src = read_source(spark, root)
+    return customers.credit_limit_exposure(customer_balance(spark, root), src["customers"])
+
+
+def customer_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    shared_root(spark)
+    return customers.customer_rfm_segments(_star(spark, root)["fact_orders"], dt.date(2006, 1, 1))
+
+
+def churned_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.churned_customers(_star(spark, root)["fact_orders"], dt.date(2006, 1, 1), 180)
+
+
+def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return customers.new_customers_by_month(_star(spark, root)["fact_orders"])
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.cohort_retention(_star(spark, root)["fact_orders"])
+
+
+def days_between_orders(spark: SparkSession, root: str) -> DataFrame:
+    return customers.days_between_orders(_star(spark, root)["fact_orders"])
+
+
+# --- orders ----------------------------------------------------------------
+
+
+def _merged(spark: SparkSession, root: str) -> DataFrame:
+    src = read_source(spark, root)
+    return orders.order_status_merge(src["orderheaders"], src["order_changes"])
+
+
+def late_shipments_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return orders.late_shipments_by_month(_merged(spark, root), read_source(spark, root)["orderheaders"])
+
+
+def fulfillment_days_by_territory(spark: SparkSession, root: str) -> DataFrame:
+    src = read_source(spark, root)
+    return orders.fulfillment_days_by_territory(
+        _merged(spark, root), src["orderheaders"], src["customers"], _star(spark, root)["dim_countries"]
+    )
+
+
+def order_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_status_summary(_merged(spark, root), _star(spark, root)["fact_orders"])
+
+
+def order_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_size_distribution(_star(spark, root)["fact_orders"], "1000.00")
+
+
+# --- breakdowns ------------------------------------------------------------
+
+
+def sales_by_territory(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.sales_by_territory(_star(spark, root))
+
+
+def sales_by_year_quarter(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.sales_by_year_quarter(_star(spark, root))
+
+
+def monthly_sales_by_product_line(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.monthly_sales_by_product_line(_star(spark, root))
+
+
+def sales_rollup_territory_country(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.sales_rollup_territory_country(_star(spark, root))
+
+
+def yoy_growth_by_product_line(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.yoy_growth_by_product_line(_star(spark, root))
+
+
+def sales_pivot_line_year(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.sales_pivot_line_year(_star(spark, root), (2003, 2004, 2005))
+
+
+def running_sales_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.running_sales_by_country(_star(spark, root))
+
+
+def territory_share(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.territory_share(_star(spark, root))
+
+
+def top_products_per_country(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.top_products_per_country(_star(spark, root), 5)
+
+
+def price_vs_msrp_discount(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.price_vs_msrp_discount(_star(spark, root)["fact_orders"], read_source(spark, root)["products"])
+
+
+def product_margin_by_line(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.product_margin_by_line(_star(spark, root)["fact_orders"], read_source(spark, root)["products"])
+
+
+def sales_by_vendor(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.sales_by_vendor(_star(spark, root)["fact_orders"], read_source(spark, root)["products"])
+
+
+def inventory_cover(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.inventory_cover(
+        _star(spark, root)["fact_orders"], read_source(spark, root)["products"], dt.date(2005, 12, 31), 90
+    )
