@@ -70,6 +70,16 @@ def order_status_merge(orderheaders: DataFrame, order_changes: DataFrame) -> Dat
     )
 
 
+def publish_merged(spark, merged: DataFrame, path: str) -> DataFrame:
+    """Write the merged orders to ``path``, replacing what is there, and read them back.
+
+    The input is computed from the raw tables, never from ``path``, so a
+    rerun with the same inputs writes the same rows.
+    """
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _with_required(merged: DataFrame, orderheaders: DataFrame) -> DataFrame:
     req = unique_orders(orderheaders).select("orderNumber", "requiredDate")
     return merged.join(req, "orderNumber", "left")

@@ -196,6 +196,11 @@ def _merged(spark: SparkSession, root: str) -> DataFrame:
     return orders.order_status_merge(src["orderheaders"], src["order_changes"])
 
 
+def order_status_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The merged order table, written under the shared folder (replacing the previous one) and read back."""
+    return orders.publish_merged(spark, _merged(spark, root), f"{shared_root(spark)}/starmart/order_status")
+
+
 def late_shipments_by_month(spark: SparkSession, root: str) -> DataFrame:
     return orders.late_shipments_by_month(_merged(spark, root), read_source(spark, root)["orderheaders"])
 

@@ -137,3 +137,280 @@ STAR_JOIN_SQL = with_star(
     """SELECT order_id, customer_id, product_id, product_name, product_line, country, territory, full_date,
   quantity_ordered, price_each, sales_amount FROM sl"""
 )
+
+# --- customer analytics ------------------------------------------------------
+
+_CUST_STATS = """cs AS (
+  SELECT customer_id, count(DISTINCT order_id) AS order_count, sum(sales_amount) AS total_sales,
+         min(full_date) AS first_order_date, max(full_date) AS last_order_date
+  FROM fact GROUP BY customer_id
+)"""
+
+_DIM_CUSTOMERS = f"""dcu AS (
+  SELECT c.customerNumber AS customer_id, {_trim('c.customerName')} AS customer_name,
+         (SELECT country FROM dc WHERE dc.grp = {_group('c.country')}) AS country
+  FROM cust c
+)"""
+
+
+def with_star_and(extra: str, body: str) -> str:
+    return "WITH " + STAR_CTES.strip() + ",\n" + extra + "\n" + body
+
+
+TOP_CUSTOMERS_SQL = with_star_and(
+    _CUST_STATS + ",\n" + _DIM_CUSTOMERS,
+    """SELECT CAST(row_number() OVER (ORDER BY cs.total_sales DESC, cs.customer_id) AS INTEGER) AS rank, cs.customer_id,
+  d.customer_name, d.country, cs.total_sales, cs.order_count
+FROM cs JOIN dcu d ON d.customer_id = cs.customer_id ORDER BY rank LIMIT 10""",
+)
+
+CUSTOMER_ORDER_SUMMARY_SQL = with_star_and(
+    _CUST_STATS,
+    """SELECT c.customer_id, coalesce(cs.order_count, 0) AS order_count, coalesce(cs.total_sales, 0) AS total_sales,
+  cs.first_order_date, cs.last_order_date,
+  CASE WHEN cs.order_count > 0 THEN CAST(cs.total_sales AS DOUBLE) / cs.order_count END AS avg_order_value
+FROM (SELECT DISTINCT customerNumber AS customer_id FROM customers) c LEFT JOIN cs ON cs.customer_id = c.customer_id""",
+)
+
+_REP_NAME = f"concat_ws(' ', nullif({_trim('e.firstName')}, ''), nullif({_trim('e.lastName')}, ''))"
+
+SALES_REP_PERFORMANCE_SQL = with_star_and(
+    _CUST_STATS,
+    f"""SELECT e.employeeNumber AS employee_number, {_REP_NAME} AS rep_name, e.officeCode AS office_code,
+  count(*) AS customer_count, coalesce(sum(cs.order_count), 0) AS order_count, coalesce(sum(cs.total_sales), 0) AS total_sales
+FROM cust c JOIN employees e ON e.employeeNumber = c.salesRepEmployeeNumber
+LEFT JOIN cs ON cs.customer_id = c.customerNumber
+GROUP BY e.employeeNumber, rep_name, e.officeCode""",
+)
+
+OFFICE_SALES_SQL = with_star_and(
+    _CUST_STATS,
+    """SELECT o.officeCode AS office_code, o.city, o.country, o.territory,
+  count(DISTINCT CASE WHEN c.customerNumber IS NOT NULL THEN e.employeeNumber END) AS rep_count, count(c.customerNumber) AS customer_count,
+  coalesce(sum(cs.total_sales), 0) AS total_sales
+FROM offices o
+LEFT JOIN employees e ON e.officeCode = o.officeCode
+LEFT JOIN cust c ON c.salesRepEmployeeNumber = e.employeeNumber
+LEFT JOIN cs ON cs.customer_id = c.customerNumber
+GROUP BY o.officeCode, o.city, o.country, o.territory""",
+)
+
+PAYMENT_CHECK_DEDUP_SQL = f"""SELECT customerNumber, check_number, min(paymentDate) AS paymentDate,
+  max(amount) FILTER (WHERE paymentDate = first_date) AS amount,
+  CAST(count(DISTINCT checkNumber) AS INTEGER) AS spellings, count(*) AS raw_rows
+FROM (
+  SELECT *, upper({_trim('checkNumber')}) AS check_number,
+         min(paymentDate) OVER (PARTITION BY customerNumber, upper({_trim('checkNumber')})) AS first_date
+  FROM payments
+) GROUP BY customerNumber, check_number"""
+
+_PAID = f"""paid AS (
+  SELECT customerNumber AS customer_id, sum(amount) AS paid FROM ({PAYMENT_CHECK_DEDUP_SQL}) GROUP BY customerNumber
+)"""
+
+CUSTOMER_BALANCE_SQL = with_star_and(
+    _CUST_STATS + ",\n" + _PAID,
+    """SELECT c.customer_id, coalesce(cs.total_sales, 0) AS ordered, coalesce(p.paid, 0) AS paid,
+  coalesce(cs.total_sales, 0) - coalesce(p.paid, 0) AS balance
+FROM (SELECT DISTINCT customerNumber AS customer_id FROM customers) c
+LEFT JOIN cs ON cs.customer_id = c.customer_id LEFT JOIN paid p ON p.customer_id = c.customer_id""",
+)
+
+CREDIT_LIMIT_EXPOSURE_SQL = with_star_and(
+    _CUST_STATS + ",\n" + _PAID,
+    """SELECT * FROM (
+  SELECT c.customerNumber AS customer_id, c.creditLimit AS credit_limit,
+    coalesce(cs.total_sales, 0) - coalesce(p.paid, 0) AS balance,
+    coalesce(cs.total_sales, 0) - coalesce(p.paid, 0) - c.creditLimit AS excess
+  FROM cust c LEFT JOIN cs ON cs.customer_id = c.customerNumber LEFT JOIN paid p ON p.customer_id = c.customerNumber
+  WHERE c.creditLimit IS NOT NULL
+) WHERE balance > credit_limit""",
+)
+
+CUSTOMER_RFM_SEGMENTS_SQL = with_star_and(
+    _CUST_STATS,
+    """SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+  CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS segment
+FROM (
+  SELECT customer_id, recency_days, frequency, monetary,
+    CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / count(*) OVER ()) AS INTEGER) AS r_score,
+    CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / count(*) OVER ()) AS INTEGER) AS f_score,
+    CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / count(*) OVER ()) AS INTEGER) AS m_score
+  FROM (
+    SELECT customer_id, CAST(DATE '2006-01-01' - last_order_date AS INTEGER) AS recency_days,
+      order_count AS frequency, total_sales AS monetary FROM cs
+  )
+)""",
+)
+
+CHURNED_CUSTOMERS_SQL = with_star_and(
+    _CUST_STATS,
+    """SELECT customer_id, last_order_date, CAST(DATE '2006-01-01' - last_order_date AS INTEGER) AS days_since,
+  order_count, total_sales FROM cs WHERE DATE '2006-01-01' - last_order_date > 180""",
+)
+
+NEW_CUSTOMERS_BY_MONTH_SQL = with_star_and(
+    _CUST_STATS,
+    """SELECT month, new_customers, sum(new_customers) OVER (ORDER BY month) AS cumulative_customers
+FROM (SELECT date_trunc('month', first_order_date)::DATE AS month, count(*) AS new_customers FROM cs GROUP BY 1)""",
+)
+
+COHORT_RETENTION_SQL = with_star_and(
+    _CUST_STATS,
+    """SELECT cohort_month, month_offset, cohort_size, active_customers, active_customers / cohort_size AS retention
+FROM (
+  SELECT date_trunc('month', cs.first_order_date)::DATE AS cohort_month,
+    CAST(date_diff('month', date_trunc('month', cs.first_order_date), date_trunc('month', f.full_date)) AS INTEGER) AS month_offset,
+    count(DISTINCT f.customer_id) AS active_customers
+  FROM fact f JOIN cs ON cs.customer_id = f.customer_id GROUP BY 1, 2
+) a JOIN (
+  SELECT date_trunc('month', first_order_date)::DATE AS cm, count(*) AS cohort_size FROM cs GROUP BY 1
+) s ON s.cm = a.cohort_month""",
+)
+
+DAYS_BETWEEN_ORDERS_SQL = with_star(
+    """SELECT customer_id, count(*) AS order_dates, CAST(max(d) - min(d) AS DOUBLE) / (count(*) - 1) AS avg_gap_days,
+  CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM (
+  SELECT customer_id, d, d - lag(d) OVER (PARTITION BY customer_id ORDER BY d) AS gap
+  FROM (SELECT DISTINCT customer_id, full_date AS d FROM fact)
+) GROUP BY customer_id HAVING count(*) >= 2"""
+)
+
+# --- orders ---------------------------------------------------------------------
+
+ORDER_STATUS_MERGE_SQL = f"""SELECT h.orderNumber, h.orderDate, h.customerNumber,
+  (CASE lower({_trim('coalesce(e.status, h.status)')})
+     WHEN 'shipped' THEN 'Shipped' WHEN 'cancelled' THEN 'Cancelled' WHEN 'in process' THEN 'In Process'
+     WHEN 'on hold' THEN 'On Hold' WHEN 'resolved' THEN 'Resolved' WHEN 'disputed' THEN 'Disputed'
+     ELSE {_trim('coalesce(e.status, h.status)')} END) AS status,
+  coalesce(e.shippedDate, h.shippedDate) AS shippedDate, e.change_id AS last_change_id
+FROM (SELECT DISTINCT * FROM orderheaders) h
+LEFT JOIN (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY orderNumber ORDER BY changed_at DESC, change_id DESC) AS rn
+    FROM order_changes
+  ) WHERE rn = 1
+) e ON e.orderNumber = h.orderNumber"""
+
+_MERGED = f"""mo AS (
+  SELECT m.*, r.requiredDate FROM ({ORDER_STATUS_MERGE_SQL}) m
+  JOIN (SELECT DISTINCT orderNumber, requiredDate FROM orderheaders) r ON r.orderNumber = m.orderNumber
+)"""
+
+LATE_SHIPMENTS_BY_MONTH_SQL = f"""WITH {_MERGED}
+SELECT date_trunc('month', orderDate)::DATE AS month, count(*) AS orders, count(shippedDate) AS shipped,
+  count(*) FILTER (WHERE shippedDate > requiredDate) AS late,
+  CASE WHEN count(shippedDate) > 0 THEN (count(*) FILTER (WHERE shippedDate > requiredDate)) / count(shippedDate) END AS late_share
+FROM mo GROUP BY 1"""
+
+FULFILLMENT_DAYS_BY_TERRITORY_SQL = with_star_and(
+    _MERGED,
+    f"""SELECT d.territory, count(*) AS shipped_orders, avg(mo.shippedDate - mo.orderDate) AS avg_days,
+  CAST(max(mo.shippedDate - mo.orderDate) AS INTEGER) AS max_days, count(*) FILTER (WHERE mo.shippedDate > mo.requiredDate) AS late_orders
+FROM mo JOIN cust c ON c.customerNumber = mo.customerNumber JOIN dc d ON d.grp = {_group('c.country')}
+WHERE mo.shippedDate IS NOT NULL AND mo.shippedDate >= mo.orderDate GROUP BY d.territory""",
+)
+
+ORDER_STATUS_SUMMARY_SQL = with_star_and(
+    _MERGED,
+    """SELECT status, count(*) AS order_count, count(*) / sum(count(*)) OVER () AS share, coalesce(sum(v), 0) AS total_sales
+FROM mo LEFT JOIN (SELECT order_id, sum(sales_amount) AS v FROM fact GROUP BY order_id) f ON f.order_id = mo.orderNumber
+GROUP BY status""",
+)
+
+ORDER_SIZE_DISTRIBUTION_SQL = with_star(
+    """SELECT CAST(floor(v / 1000) * 1000 AS DECIMAL(38,2)) AS bucket_start, count(*) AS order_count, sum(v) AS total_value
+FROM (SELECT order_id, sum(sales_amount) AS v FROM fact GROUP BY order_id) GROUP BY 1"""
+)
+
+# --- breakdowns -------------------------------------------------------------------
+
+SALES_BY_TERRITORY_SQL = with_star(
+    """SELECT territory, sum(sales_amount) AS total_sales, count(DISTINCT order_id) AS order_count,
+  count(DISTINCT customer_id) AS customer_count FROM sl GROUP BY territory"""
+)
+
+SALES_BY_YEAR_QUARTER_SQL = with_star(
+    """SELECT CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter,
+  sum(sales_amount) AS total_sales, count(DISTINCT order_id) AS order_count, count(*) AS line_count FROM sl GROUP BY 1, 2"""
+)
+
+MONTHLY_SALES_BY_PRODUCT_LINE_SQL = with_star(
+    """SELECT product_line, date_trunc('month', full_date)::DATE AS month, sum(sales_amount) AS total_sales,
+  sum(quantity_ordered) AS units FROM sl GROUP BY 1, 2"""
+)
+
+SALES_ROLLUP_TERRITORY_COUNTRY_SQL = with_star(
+    """SELECT 'country' AS level, territory, country, sum(sales_amount) AS total_sales, count(DISTINCT order_id) AS order_count FROM sl GROUP BY territory, country
+UNION ALL SELECT 'territory', territory, NULL, sum(sales_amount), count(DISTINCT order_id) FROM sl GROUP BY territory
+UNION ALL SELECT 'all', NULL, NULL, sum(sales_amount), count(DISTINCT order_id) FROM sl"""
+)
+
+_LINE_YEAR = "ly AS (SELECT product_line, CAST(year(full_date) AS INTEGER) AS year, sum(sales_amount) AS total_sales FROM sl GROUP BY 1, 2)"
+
+YOY_GROWTH_BY_PRODUCT_LINE_SQL = with_star_and(
+    _LINE_YEAR,
+    """SELECT a.product_line, a.year, a.total_sales, b.total_sales AS prior_sales,
+  CASE WHEN b.total_sales <> 0 THEN CAST(a.total_sales - b.total_sales AS DOUBLE) / CAST(b.total_sales AS DOUBLE) END AS growth
+FROM ly a LEFT JOIN ly b ON b.product_line = a.product_line AND b.year = a.year - 1""",
+)
+
+SALES_PIVOT_LINE_YEAR_SQL = with_star(
+    """SELECT product_line,
+  coalesce(sum(sales_amount) FILTER (WHERE year(full_date) = 2003), 0) AS sales_2003,
+  coalesce(sum(sales_amount) FILTER (WHERE year(full_date) = 2004), 0) AS sales_2004,
+  coalesce(sum(sales_amount) FILTER (WHERE year(full_date) = 2005), 0) AS sales_2005
+FROM sl GROUP BY product_line"""
+)
+
+RUNNING_SALES_BY_COUNTRY_SQL = with_star(
+    """SELECT country, month, month_sales, sum(month_sales) OVER (PARTITION BY country ORDER BY month) AS running_sales
+FROM (SELECT country, date_trunc('month', full_date)::DATE AS month, sum(sales_amount) AS month_sales FROM sl GROUP BY 1, 2)"""
+)
+
+TERRITORY_SHARE_SQL = with_star(
+    """SELECT territory, country, total_sales, sum(total_sales) OVER (PARTITION BY territory) AS territory_sales,
+  CASE WHEN sum(total_sales) OVER (PARTITION BY territory) <> 0
+       THEN CAST(total_sales AS DOUBLE) / CAST(sum(total_sales) OVER (PARTITION BY territory) AS DOUBLE) END AS share
+FROM (SELECT territory, country, sum(sales_amount) AS total_sales FROM sl GROUP BY 1, 2)"""
+)
+
+TOP_PRODUCTS_PER_COUNTRY_SQL = with_star(
+    """SELECT country, rank, product_name, total_sales FROM (
+  SELECT country, product_name, total_sales,
+    CAST(row_number() OVER (PARTITION BY country ORDER BY total_sales DESC, product_name) AS INTEGER) AS rank
+  FROM (SELECT country, product_name, sum(sales_amount) AS total_sales FROM sl GROUP BY 1, 2)
+) WHERE rank <= 5"""
+)
+
+PRICE_VS_MSRP_DISCOUNT_SQL = with_star(
+    f"""SELECT {_trim('p.productLine')} AS product_line, sum(f.quantity_ordered * p.MSRP) AS list_value,
+  sum(f.sales_amount) AS total_sales,
+  CASE WHEN sum(f.quantity_ordered * p.MSRP) <> 0
+       THEN 1 - CAST(sum(f.sales_amount) AS DOUBLE) / CAST(sum(f.quantity_ordered * p.MSRP) AS DOUBLE) END AS discount
+FROM fact f JOIN products p ON p.productCode = f.product_id GROUP BY 1"""
+)
+
+PRODUCT_MARGIN_BY_LINE_SQL = with_star(
+    f"""SELECT product_line, revenue, cost, revenue - cost AS margin,
+  CASE WHEN revenue <> 0 THEN CAST(revenue - cost AS DOUBLE) / CAST(revenue AS DOUBLE) END AS margin_pct
+FROM (SELECT {_trim('p.productLine')} AS product_line, sum(f.sales_amount) AS revenue, sum(f.quantity_ordered * p.buyPrice) AS cost
+      FROM fact f JOIN products p ON p.productCode = f.product_id GROUP BY 1)"""
+)
+
+SALES_BY_VENDOR_SQL = with_star(
+    f"""SELECT {_trim('p.productVendor')} AS vendor, count(DISTINCT p.productCode) AS product_count,
+  coalesce(sum(f.quantity_ordered), 0) AS units, coalesce(sum(f.sales_amount), 0) AS total_sales
+FROM products p LEFT JOIN fact f ON f.product_id = p.productCode GROUP BY 1"""
+)
+
+INVENTORY_COVER_SQL = with_star(
+    """SELECT p.productCode AS product_id, CAST(p.quantityInStock AS INTEGER) AS quantity_in_stock,
+  coalesce(u.units, 0) AS units_window,
+  CASE WHEN coalesce(u.units, 0) > 0 THEN p.quantityInStock * 90.0 / u.units END AS days_of_cover
+FROM products p LEFT JOIN (
+  SELECT product_id, sum(quantity_ordered) AS units FROM fact
+  WHERE full_date BETWEEN DATE '2005-10-03' AND DATE '2005-12-31' GROUP BY product_id
+) u ON u.product_id = p.productCode"""
+)
