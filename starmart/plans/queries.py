@@ -12,9 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import breakdowns, customers, orders, serving, star
-from starmart.session import shared_root
-from starmart.sources.raw import read_source
+from starmart.contracts import SOURCE_TABLES
+from starmart.functions.columns import to_total
+from starmart.operators import breakdowns, customers, orders, profile, quality, serving, star
+from starmart.plans import etl, loading, serving_sql
+from starmart.session import new_run_folder, shared_root
+from starmart.sources import dump, star_store
+from starmart.sources.raw import available_tables, read_source
 
 
 def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -197,8 +201,8 @@ def _merged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_status_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The merged order table, written under the shared folder (replacing the previous one) and read back."""
-    return orders.publish_merged(spark, _merged(spark, root), f"{shared_root(spark)}/starmart/order_status")
+    """The merged order table, written to a fresh folder under the shared root and read back."""
+    return orders.publish_merged(spark, _merged(spark, root), new_run_folder(spark, "order_status"))
 
 
 def late_shipments_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -275,3 +279,154 @@ def inventory_cover(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.inventory_cover(
         _star(spark, root)["fact_orders"], read_source(spark, root)["products"], dt.date(2005, 12, 31), 90
     )
+
+
+# --- data quality on the raw tables ---------------------------------------
+
+# Minimum row counts of the source tables: the fixed reference tables must be
+# complete, every growing table must hold at least one row.
+MIN_ROWS = {
+    "offices": 13,
+    "employees": 100,
+    "productlines": 9,
+    "products": 1,
+    "customers": 1,
+    "orderheaders": 1,
+    "orderdetails": 1,
+    "payments": 1,
+}
+
+
+def _source(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return read_source(spark, root, SOURCE_TABLES)
+
+
+def dq_expected_tables(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_tables(spark, available_tables(spark, root))
+
+
+def dq_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.row_counts(read_source(spark, root))
+
+
+def dq_min_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_min_rows(_source(spark, root), MIN_ROWS)
+
+
+def dq_fk_orphans(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(read_source(spark, root, SOURCE_TABLES + ("order_changes",)))
+
+
+def dq_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_source(spark, root))
+
+
+def dq_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_source(spark, root))
+
+
+def dq_type_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_types(_source(spark, root))
+
+
+def dq_business_rules(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_rules(_source(spark, root))
+
+
+def source_reports(spark: SparkSession, root: str) -> list[DataFrame]:
+    """Every source check's report over the raw tables."""
+    src = read_source(spark, root, SOURCE_TABLES + ("order_changes",))
+    return quality.source_checks(spark, src, available_tables(spark, root), MIN_ROWS)
+
+
+def dq_gate(spark: SparkSession, root: str) -> DataFrame:
+    reports = source_reports(spark, root)
+    quality.exit_code(*reports)
+    return quality.gate(*reports)
+
+
+def source_load_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Load the typed source tables into a fresh folder, then gate them; one row per table."""
+    out = new_run_folder(spark, "source")
+    loaded = loading.load_source(spark, _source(spark, root), out)
+    return loading.validate_loaded(spark, loaded, out, MIN_ROWS)[0]
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.column_profile(_source(spark, root))
+
+
+# --- ETL, sinks and the catalog -------------------------------------------
+
+
+def _written_star(spark: SparkSession, root: str, partition_by_year: bool = False) -> tuple[str, DataFrame, DataFrame]:
+    out = new_run_folder(spark, "star")
+    status, metrics = etl.run_etl(spark, read_source(spark, root), out, partition_by_year=partition_by_year)
+    return out, status, metrics
+
+
+def star_etl(spark: SparkSession, root: str) -> DataFrame:
+    return _written_star(spark, root)[1]
+
+
+def load_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return _written_star(spark, root)[2]
+
+
+def parquet_star_sink(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_folder(spark, "sink")
+    star_store.write_star(_star(spark, root), out)
+    return star_store.describe_written(spark, out)
+
+
+def catalog_scan(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_folder(spark, "catalog")
+    star_store.write_star(_star(spark, root), out)
+    tables = star_store.register_star(spark, out, "starmart_star")
+    return star_store.row_counts(tables)
+
+
+def _registered(spark: SparkSession, root: str) -> str:
+    out = new_run_folder(spark, "serving")
+    star_store.write_star(_star(spark, root), out)
+    star_store.register_star(spark, out, "starmart_serving")
+    return "starmart_serving"
+
+
+def sql_query(spark: SparkSession, root: str) -> DataFrame:
+    database = _registered(spark, root)
+    results = serving_sql.serving_queries(spark, database)
+    for name in ("product_preview", "country_totals"):
+        results[name].collect()  # both must succeed; only the detail rows are returned
+    return results["sales_detail"].select(
+        "full_date", "product_line", "product_name", "country", to_total("total_sales").alias("total_sales")
+    )
+
+
+def sql_parameterized(spark: SparkSession, root: str) -> DataFrame:
+    return serving_sql.dashboard(
+        spark, _registered(spark, root), start=dt.date(2004, 1, 1), end=dt.date(2005, 6, 30),
+        country="USA", product_line="Roadsters", n=10,
+    )
+
+
+def star_publish_atomic(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_folder(spark, "published")
+    return etl.publish(spark, read_source(spark, root), out, "v0001")
+
+
+def reprocess_years(spark: SparkSession, root: str) -> DataFrame:
+    """Write a year-split star, then rebuild the 2004 fact rows in place."""
+    out, _, _ = _written_star(spark, root, partition_by_year=True)
+    return etl.reprocess(spark, read_source(spark, root), out, [2004], "starmart_reprocess")
+
+
+# --- the archive dump -------------------------------------------------------
+
+
+def dump_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return dump.read_dump(read_source(spark, root, ("dump_lines",))["dump_lines"], "customers")
+
+
+def dump_ingest_payments(spark: SparkSession, root: str) -> DataFrame:
+    return dump.read_dump(read_source(spark, root, ("dump_lines",))["dump_lines"], "payments")

@@ -21,3 +21,23 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
 def read_source(spark: SparkSession, root: str, tables: tuple[str, ...] = RAW_TABLES) -> dict[str, DataFrame]:
     """Lazily bind every named raw table; nothing is scanned until a job uses it."""
     return {t: read_raw(spark, root, t) for t in tables}
+
+
+def available_tables(spark: SparkSession, root: str) -> list[str]:
+    """Names of the ``{name}.parquet`` tables or table folders directly under ``root``.
+
+    Lists the folder through the Hadoop file system of the session, so the
+    same call works for local, HDFS and object-store paths.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        names.append(name[: -len(".parquet")] if name.endswith(".parquet") else name)
+    return sorted(names)
