@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.contracts import SOURCE_TABLES
+from starmart.contracts import SOURCE_TABLES, STAR_TABLES
 from starmart.functions.columns import to_total
-from starmart.operators import breakdowns, customers, orders, profile, quality, serving, star
+from starmart.operators import approx, basket, breakdowns, customers, hierarchy, orders, profile, quality, serving, star
 from starmart.plans import etl, loading, serving_sql
 from starmart.session import new_run_folder, shared_root
 from starmart.sources import dump, star_store
@@ -430,3 +430,50 @@ def dump_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def dump_ingest_payments(spark: SparkSession, root: str) -> DataFrame:
     return dump.read_dump(read_source(spark, root, ("dump_lines",))["dump_lines"], "payments")
+
+
+# --- data quality on the written star ---------------------------------------
+
+
+def dq_schema_contract(spark: SparkSession, root: str) -> DataFrame:
+    out = _written_star(spark, root)[0]
+    return quality.check_schema({t: spark.read.parquet(f"{out}/{t}") for t in STAR_TABLES})
+
+
+def dq_outputs_exist(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_outputs(spark, _written_star(spark, root)[0])
+
+
+def dq_fact_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_fact_keys(star_store.read_star(spark, _written_star(spark, root)[0]))
+
+
+def dq_sales_amount(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_sales_amount(star_store.read_table(spark, _written_star(spark, root)[0], "fact_orders"))
+
+
+# --- approximate summaries, baskets and the management tree -----------------
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return approx.distinct_customers_by_country(star.star_join(_star(spark, root)))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return approx.order_value_quantiles(s["fact_orders"], s["dim_countries"])
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.heavy_hitter_products(_star(spark, root)["fact_orders"], 0.01)
+
+
+def product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return basket.product_pairs(s["fact_orders"], s["dim_products"], 0.01)
+
+
+def management_chain_sales(spark: SparkSession, root: str) -> DataFrame:
+    shared_root(spark)
+    src = read_source(spark, root)
+    return hierarchy.management_chain_sales(_star(spark, root)["fact_orders"], src["customers"], src["employees"])
