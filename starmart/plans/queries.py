@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.contracts import SOURCE_TABLES, STAR_TABLES
 from starmart.functions.columns import to_total
-from starmart.operators import approx, basket, breakdowns, customers, hierarchy, orders, profile, quality, serving, star
+from starmart.operators import approx, basket, breakdowns, customers, hierarchy, learn, orders, profile, quality, serving, star
 from starmart.plans import etl, loading, serving_sql
 from starmart.session import new_run_folder, shared_root
 from starmart.sources import dump, star_store
@@ -477,3 +477,15 @@ def management_chain_sales(spark: SparkSession, root: str) -> DataFrame:
     shared_root(spark)
     src = read_source(spark, root)
     return hierarchy.management_chain_sales(_star(spark, root)["fact_orders"], src["customers"], src["employees"])
+
+
+# --- learned models -----------------------------------------------------------
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    return learn.customer_segments(_star(spark, root)["fact_orders"], dt.date(2006, 1, 1), k=4)
+
+
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return learn.quarter_forecast(s["fact_orders"], s["dim_products"])
