@@ -9,7 +9,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType, _parse_datatype_string
+import re
+
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 # Declared schemas of the eight source tables, in column order.
 SOURCE_SCHEMAS: dict[str, str] = {
@@ -197,12 +211,32 @@ QUARANTINE_SCHEMA = (
 ORDER_STATUSES: tuple[str, ...] = ("Shipped", "Cancelled", "In Process", "On Hold", "Resolved", "Disputed")
 
 
+# The type names the contracts use.
+_SIMPLE_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "smallint": ShortType(),
+    "binary": BinaryType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _type_of(name: str) -> DataType:
+    decimal = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", name)
+    if decimal:
+        return DecimalType(int(decimal.group(1)), int(decimal.group(2)))
+    return _SIMPLE_TYPES[name]
+
+
 def schema_of(table: str) -> StructType:
-    """The declared StructType of a source, feed or star table."""
+    """The declared StructType of a source, feed or star table (needs no Spark session)."""
     text = SOURCE_SCHEMAS.get(table) or FEED_SCHEMAS.get(table) or STAR_SCHEMAS.get(table)
     if text is None:
         raise KeyError(f"no contract for table {table!r}")
-    return _parse_datatype_string(text)
+    columns = re.split(r",\s*(?![^()]*\))", text)
+    return StructType([StructField(c.split(" ", 1)[0], _type_of(c.split(" ", 1)[1].strip())) for c in columns])
 
 
 def required_columns(table: str) -> list[str]:

@@ -414,3 +414,140 @@ FROM products p LEFT JOIN (
   WHERE full_date BETWEEN DATE '2005-10-03' AND DATE '2005-12-31' GROUP BY product_id
 ) u ON u.product_id = p.productCode"""
 )
+
+
+# --- data-quality checks on the raw tables ------------------------------------
+# Statements generated from the table contracts spell out, per rule, what each
+# check counts; the Spark checks compute the same in one aggregation per table.
+
+from starmart.contracts import (
+    BUSINESS_RULES as _RULES,
+    FOREIGN_KEYS as _FKS,
+    PRIMARY_KEYS as _PKS,
+    RAW_TABLES as _RAW,
+    SOURCE_TABLES as _SOURCE,
+    required_columns as _required,
+    schema_of as _schema_of,
+    text_limits as _text_limits,
+)
+
+_MIN_ROWS = {"offices": 13, "employees": 100, "productlines": 9, "products": 1, "customers": 1,
+             "orderheaders": 1, "orderdetails": 1, "payments": 1}
+
+_REPORT = "SELECT '{check}' AS \"check\", '{table}' AS table_name, '{subject}' AS subject, CAST({observed} AS BIGINT) AS observed, '{severity}' AS severity, {passed} AS passed FROM {source}"
+
+
+def _report_row(check, table, subject, observed, passed=None, severity="error", source=None):
+    return _REPORT.format(check=check, table=table, subject=subject, observed=observed, severity=severity,
+                          passed=passed or f"({observed}) = 0", source=source or table)
+
+
+DQ_EXPECTED_TABLES_SQL = "\nUNION ALL ".join(
+    f"SELECT 'expected_table' AS \"check\", '{t}' AS table_name, '{t}' AS subject, CAST(1 AS BIGINT) AS observed, 'error' AS severity, true AS passed"
+    for t in _SOURCE
+)
+
+DQ_ROW_COUNTS_SQL = "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _RAW)
+
+DQ_MIN_ROW_COUNTS_SQL = "\nUNION ALL ".join(
+    _report_row("min_rows", t, str(n), "count(*)", passed=f"count(*) >= {n}") for t, n in _MIN_ROWS.items()
+)
+
+DQ_DUPLICATE_KEYS_SQL = "\nUNION ALL ".join(
+    _report_row("duplicate_keys", t, ",".join(k),
+                f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(k)} FROM {t}))")
+    for t, k in _PKS.items()
+)
+
+DQ_FK_ORPHANS_SQL = "\nUNION ALL ".join(
+    _report_row(
+        "fk_orphans", fk.child_table, fk.subject, "count(*)",
+        source=f"{fk.child_table} c WHERE c.{fk.child_column} IS NOT NULL AND NOT EXISTS "
+               f"(SELECT 1 FROM {fk.parent_table} p WHERE p.{fk.parent_column} = c.{fk.child_column})",
+    )
+    for fk in _FKS
+)
+
+DQ_NOT_NULL_SQL = "\nUNION ALL ".join(
+    _report_row("not_null", t, c, f"count(*) FILTER (WHERE {c} IS NULL)") for t in _SOURCE for c in _required(t)
+)
+
+DQ_TYPE_BOUNDS_SQL = "\nUNION ALL ".join(
+    _report_row("max_length", t, c, f"count(*) FILTER (WHERE length({c}) > {n})") for t, c, n in _text_limits()
+)
+
+DQ_BUSINESS_RULES_SQL = "\nUNION ALL ".join(
+    _report_row("business_rule", r.table, r.name,
+                f"count(*) FILTER (WHERE NOT coalesce(({r.predicate}), {str(r.null_passes).lower()}))",
+                severity=r.severity)
+    for r in _RULES
+)
+
+
+def _profile_select(table: str, field) -> str:
+    c = f'"{field.name}"'
+    binary = field.dataType.typeName() == "binary"
+    lo = "CAST(NULL AS VARCHAR)" if binary else f"CAST(min({c}) AS VARCHAR)"
+    hi = "CAST(NULL AS VARCHAR)" if binary else f"CAST(max({c}) AS VARCHAR)"
+    return (f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count, "
+            f"count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count, {lo} AS min_value, "
+            f"{hi} AS max_value FROM {table}")
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL ".join(_profile_select(t, f) for t in _SOURCE for f in _schema_of(t).fields)
+
+# --- serving SQL, parameterised dashboard and star-derived summaries ---------
+
+SQL_QUERY_SQL = SALES_DETAIL_SQL
+
+SQL_PARAMETERIZED_SQL = DASHBOARD_TOP_PRODUCTS_SQL
+
+APPROX_TOP_PRODUCTS_SQL = with_star(
+    """SELECT product_id, count(*) AS est_lines, count(*) / (SELECT count(*) FROM fact) AS share
+FROM fact GROUP BY product_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact)"""
+)
+
+PRODUCT_PAIRS_SQL = with_star(
+    """bk AS (SELECT DISTINCT f.order_id, p.productName AS item FROM fact f JOIN products p ON p.productCode = f.product_id),
+n AS (SELECT count(DISTINCT order_id) AS n FROM fact),
+io AS (SELECT item, count(*) AS orders FROM bk GROUP BY item),
+pr AS (
+  SELECT a.item AS product_a, b.item AS product_b, count(*) AS together
+  FROM bk a JOIN bk b ON a.order_id = b.order_id AND a.item < b.item GROUP BY 1, 2
+)
+SELECT pr.product_a, pr.product_b, pr.together, pr.together / n.n AS support,
+  pr.together / ia.orders AS confidence_ab, pr.together / ib.orders AS confidence_ba,
+  (pr.together / n.n) / ((ia.orders / n.n) * (ib.orders / n.n)) AS lift
+FROM pr, n, io ia, io ib
+WHERE ia.item = pr.product_a AND ib.item = pr.product_b AND pr.together >= 0.01 * n.n"""
+).replace("\n)\nbk AS", "\n),\nbk AS", 1)
+
+MANAGEMENT_CHAIN_SALES_SQL = "WITH RECURSIVE " + STAR_CTES.strip() + """,
+links AS (
+  SELECT DISTINCT employeeNumber AS employee, reportsTo AS manager FROM employees
+  WHERE reportsTo IN (SELECT employeeNumber FROM employees)
+),
+clos(employee, above) AS (
+  SELECT employee, manager FROM links
+  UNION
+  SELECT c.employee, l.manager FROM clos c JOIN links l ON l.employee = c.above
+),
+staff AS (SELECT DISTINCT employeeNumber AS emp FROM employees),
+direct AS (
+  SELECT s.emp, coalesce(sum(f.sales_amount), 0) AS direct_sales
+  FROM staff s LEFT JOIN cust c ON c.salesRepEmployeeNumber = s.emp LEFT JOIN fact f ON f.customer_id = c.customerNumber
+  GROUP BY s.emp
+),
+looped AS (SELECT employee FROM clos WHERE employee = above),
+looping AS (
+  SELECT employee FROM looped
+  UNION SELECT c.employee FROM clos c JOIN looped l ON l.employee = c.above
+)
+SELECT s.emp AS employee_number,
+  CASE WHEN s.emp IN (SELECT employee FROM looping) THEN NULL
+       ELSE CAST(1 + (SELECT count(*) FROM clos c WHERE c.employee = s.emp) AS INTEGER) END AS depth,
+  (SELECT count(*) FROM clos c WHERE c.above = s.emp AND c.employee <> s.emp) AS reports,
+  d.direct_sales,
+  d.direct_sales + coalesce((SELECT sum(d2.direct_sales) FROM clos c JOIN direct d2 ON d2.emp = c.employee
+                             WHERE c.above = s.emp AND c.employee <> s.emp), 0) AS chain_sales
+FROM staff s JOIN direct d ON d.emp = s.emp"""
