@@ -8,6 +8,17 @@ classified joins. The tests run both and compare.
 
 from __future__ import annotations
 
+from starmart.contracts import (
+    BUSINESS_RULES as _RULES,
+    FOREIGN_KEYS as _FKS,
+    PRIMARY_KEYS as _PKS,
+    RAW_TABLES as _RAW,
+    SOURCE_TABLES as _SOURCE,
+    required_columns as _required,
+    schema_of as _schema_of,
+    text_limits as _text_limits,
+)
+
 # Characters stripped from the ends of text: space, tab, LF, VT, FF, CR and no-break spaces.
 _SPACES = "chr(32)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(160)||chr(8199)||chr(8239)||chr(65279)"
 
@@ -420,17 +431,6 @@ FROM products p LEFT JOIN (
 # Statements generated from the table contracts spell out, per rule, what each
 # check counts; the Spark checks compute the same in one aggregation per table.
 
-from starmart.contracts import (
-    BUSINESS_RULES as _RULES,
-    FOREIGN_KEYS as _FKS,
-    PRIMARY_KEYS as _PKS,
-    RAW_TABLES as _RAW,
-    SOURCE_TABLES as _SOURCE,
-    required_columns as _required,
-    schema_of as _schema_of,
-    text_limits as _text_limits,
-)
-
 _MIN_ROWS = {"offices": 13, "employees": 100, "productlines": 9, "products": 1, "customers": 1,
              "orderheaders": 1, "orderdetails": 1, "payments": 1}
 
