@@ -153,6 +153,9 @@ def customer_rfm_segments(fact: DataFrame, as_of: dt.date = dt.date(2006, 1, 1))
         F.col("order_count").cast("bigint").alias("frequency"),
         F.col("total_sales").alias("monetary"),
     ).withColumn("neg_recency", -F.col("recency_days"))
+    # One row per customer, read three times below: materialize it once in the
+    # shared checkpoint folder instead of recomputing the fact for every rank.
+    base = base.checkpoint()
     scored = count_below(base, "neg_recency", "w_r", total="n")
     scored = count_below(scored, "frequency", "w_f")
     scored = count_below(scored, "monetary", "w_m")

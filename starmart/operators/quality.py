@@ -111,43 +111,72 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
-    """NULLs per required column, one aggregation per table."""
+def _row_check_items(table: str, families: tuple[str, ...]) -> list[tuple[str, str, str, F.Column]]:
+    """``(check, subject, severity, count)`` for every row-level rule of ``table`` in ``families``."""
+    items = []
+    if "not_null" in families and table in SOURCE_TABLES:
+        items += [("not_null", c, "error", F.count_if(F.col(c).isNull())) for c in required_columns(table)]
+    if "max_length" in families:
+        items += [
+            ("max_length", c, "error", F.count_if(F.char_length(F.col(c)) > limit))
+            for t, c, limit in text_limits()
+            if t == table
+        ]
+    if "business_rule" in families:
+        for r in BUSINESS_RULES:
+            if r.table == table:
+                broken = ~F.coalesce(F.expr(r.predicate), F.lit(r.null_passes))
+                items.append(("business_rule", r.name, r.severity, F.count_if(broken)))
+    return items
+
+
+def row_checks(tables: dict[str, DataFrame], families: tuple[str, ...] = ("not_null", "max_length", "business_rule")) -> DataFrame:
+    """Every row-level rule of every table, each table scanned once by a single aggregation."""
     parts = []
-    for t in SOURCE_TABLES:
-        if t not in tables:
+    for t, df in tables.items():
+        items = _row_check_items(t, families)
+        if not items:
             continue
-        cols = required_columns(t)
-        wide = tables[t].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        parts.append(_report(wide, "not_null", t))
+        wide = df.agg(*[count.alias(f"c{i}") for i, (_, _, _, count) in enumerate(items)])
+        rows = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(check).alias("check"),
+                        F.lit(subject).alias("subject"),
+                        F.col(f"c{i}").cast("bigint").alias("observed"),
+                        F.lit(severity).alias("severity"),
+                    )
+                    for i, (check, subject, severity, _) in enumerate(items)
+                ]
+            )
+        )
+        parts.append(
+            wide.select(rows.alias("r")).select(
+                "r.check",
+                F.lit(t).alias("table_name"),
+                "r.subject",
+                "r.observed",
+                "r.severity",
+                (F.col("r.observed") == 0).alias("passed"),
+            )
+        )
     return _union(parts)
 
 
+def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
+    """NULLs per required column, one aggregation per table."""
+    return row_checks({t: df for t, df in tables.items() if t in SOURCE_TABLES}, ("not_null",))
+
+
 def check_types(tables: dict[str, DataFrame]) -> DataFrame:
     """Text values longer than their declared length, counted in characters."""
-    by_table: dict[str, list] = {}
-    for t, c, limit in text_limits():
-        by_table.setdefault(t, []).append(F.count_if(F.char_length(F.col(c)) > limit).alias(c))
-    return _union([_report(tables[t].agg(*aggs), "max_length", t) for t, aggs in by_table.items() if t in tables])
+    return row_checks(tables, ("max_length",))
 
 
-def check_rules(tables: dict[str, DataFrame], rules=BUSINESS_RULES) -> DataFrame:
+def check_rules(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking each named rule; a NULL outcome passes unless the rule says otherwise."""
-    by_table: dict[str, list] = {}
-    for r in rules:
-        ok = F.expr(r.predicate)
-        broken = ~F.coalesce(ok, F.lit(r.null_passes))
-        by_table.setdefault(r.table, []).append((r, F.count_if(broken).alias(r.name)))
-    parts = []
-    for t, items in by_table.items():
-        if t not in tables:
-            continue
-        wide = tables[t].agg(*[a for _, a in items])
-        for sev in ("error", "warn"):
-            names = [r.name for r, _ in items if r.severity == sev]
-            if names:
-                parts.append(_report(wide.select(*names), "business_rule", t, sev))
-    return _union(parts)
+    return row_checks(tables, ("business_rule",))
 
 
 def check_schema(tables: dict[str, DataFrame], expected: tuple[str, ...] = STAR_TABLES) -> DataFrame:
@@ -265,7 +294,5 @@ def source_checks(
         check_min_rows(source, minimums),
         check_foreign_keys(tables),
         check_unique(source),
-        check_not_null(source),
-        check_types(source),
-        check_rules(source),
+        row_checks(source),
     ]

@@ -340,9 +340,10 @@ def source_reports(spark: SparkSession, root: str) -> list[DataFrame]:
 
 
 def dq_gate(spark: SparkSession, root: str) -> DataFrame:
-    reports = source_reports(spark, root)
-    quality.exit_code(*reports)
-    return quality.gate(*reports)
+    """The gate's verdict row; failed checks are logged and the report is computed once."""
+    report = quality._union(source_reports(spark, root)).checkpoint()
+    quality.exit_code(report)
+    return quality.gate(report)
 
 
 def source_load_validate(spark: SparkSession, root: str) -> DataFrame:
