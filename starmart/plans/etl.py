@@ -195,12 +195,13 @@ def reprocess(spark: SparkSession, src: dict[str, DataFrame], root: str, years:
         fresh.select(*columns).repartition(star_store.YEAR_COLUMN).sortWithinPartitions("order_date_key").write.insertInto(
             table, overwrite=True
         )
-        data_columns = ", ".join(f"`{c}`" for c in columns if c != star_store.YEAR_COLUMN)
+        empty = spark.createDataFrame([], spark.table(table).drop(star_store.YEAR_COLUMN).schema)
+        empty.createOrReplaceTempView("starmart_no_fact_rows")
         for year in years:
             if year not in present:
                 spark.sql(
                     f"INSERT OVERWRITE TABLE {table} PARTITION ({star_store.YEAR_COLUMN} = {year}) "
-                    f"SELECT {data_columns} FROM {table} WHERE false"
+                    "SELECT * FROM starmart_no_fact_rows"
                 )
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
