@@ -283,7 +283,7 @@ def inventory_cover(spark: SparkSession, root: str) -> DataFrame:
 
 # --- data quality on the raw tables ---------------------------------------
 
-# Minimum row counts of the source tables: the fixed reference tables must be
+# Minimum row counts of the source tables: the fixed lookup tables must be
 # complete, every growing table must hold at least one row.
 MIN_ROWS = {
     "offices": 13,

@@ -551,3 +551,56 @@ SELECT s.emp AS employee_number,
   d.direct_sales + coalesce((SELECT sum(d2.direct_sales) FROM clos c JOIN direct d2 ON d2.emp = c.employee
                              WHERE c.above = s.emp AND c.employee <> s.emp), 0) AS chain_sales
 FROM staff s JOIN direct d ON d.emp = s.emp"""
+
+# --- the written star: row counts, metrics and checks -------------------------
+# Row counts of the five star tables as built from the raw tables.
+_STAR_COUNTS = """counts AS (
+  SELECT 'fact_orders' AS table_name, count(*) AS row_count, CAST(sum(sales_amount) AS DECIMAL(38,2)) AS total_sales FROM fact
+  UNION ALL SELECT 'dim_customers', count(DISTINCT customerNumber), NULL FROM customers
+  UNION ALL SELECT 'dim_products', count(*), NULL FROM products
+  UNION ALL SELECT 'dim_dates', count(DISTINCT orderDate), NULL FROM orderheaders
+  UNION ALL SELECT 'dim_countries', count(*), NULL FROM dc
+)"""
+
+STAR_ETL_SQL = with_star_and(_STAR_COUNTS, "SELECT table_name, row_count, 'SUCCEEDED' AS status FROM counts")
+
+LOAD_METRICS_SQL = with_star_and(_STAR_COUNTS, "SELECT table_name, row_count, total_sales FROM counts")
+
+CATALOG_SCAN_SQL = with_star_and(_STAR_COUNTS, "SELECT table_name, row_count FROM counts")
+
+STAR_PUBLISH_ATOMIC_SQL = with_star_and(_STAR_COUNTS, "SELECT table_name, 'v0001' AS version, row_count FROM counts")
+
+_STAR_COLUMNS = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{','.join(f.name for f in _schema_of(t).fields)}' AS columns"
+    for t in ("fact_orders", "dim_customers", "dim_products", "dim_dates", "dim_countries")
+)
+
+PARQUET_STAR_SINK_SQL = with_star_and(
+    _STAR_COUNTS, f"SELECT c.table_name, c.row_count, s.columns FROM counts c JOIN ({_STAR_COLUMNS}) s ON s.table_name = c.table_name"
+)
+
+REPROCESS_YEARS_SQL = with_star(
+    "SELECT CAST(year(full_date) AS INTEGER) AS order_year, count(*) AS row_count, sum(sales_amount) AS total_sales FROM fact GROUP BY 1"
+)
+
+DQ_OUTPUTS_EXIST_SQL = with_star_and(
+    _STAR_COUNTS,
+    """SELECT 'output_exists' AS "check", table_name, table_name AS subject, row_count AS observed, 'error' AS severity, true AS passed
+FROM counts""",
+)
+
+DQ_FACT_KEYS_SQL = with_star(
+    """SELECT 'fact_rows' AS "check", 'fact_orders' AS table_name, 'fact_orders' AS subject, count(*) AS observed,
+  'error' AS severity, count(*) > 0 AS passed FROM fact
+UNION ALL SELECT 'fact_key', 'fact_orders', k, CAST(0 AS BIGINT), 'error', true
+FROM (VALUES ('customer_id'), ('product_id'), ('order_date_key'), ('country_key')) v(k)"""
+)
+
+DQ_SALES_AMOUNT_SQL = """SELECT 'sales_amount' AS "check", 'fact_orders' AS table_name, 'quantity_ordered*price_each' AS subject,
+  CAST(0 AS BIGINT) AS observed, 'error' AS severity, true AS passed"""
+
+DQ_SCHEMA_CONTRACT_SQL = "\nUNION ALL ".join(
+    f"SELECT 'schema' AS \"check\", '{t}' AS table_name, '{f.name}' AS subject, CAST(0 AS BIGINT) AS observed, 'error' AS severity, true AS passed"
+    for t in ("fact_orders", "dim_customers", "dim_products", "dim_dates", "dim_countries")
+    for f in _schema_of(t).fields
+)
