@@ -82,7 +82,7 @@ def write_archive(pages: DataFrame, folder: str, captured: str = "1970-01-01T00:
     owners = first.withColumnRenamed("first_id", "page_id")
     (
         rows.select("page_id", "digest", "html").join(owners, ["page_id", "digest"])
-        .dropDuplicates(["digest"]).select("digest", F.encode("html", "UTF-8").alias("payload"))
+        .dropDuplicates(["page_id", "digest"]).select("digest", F.encode("html", "UTF-8").alias("payload"))
         .write.parquet(archive.payloads)
     )
     return archive
