@@ -15,9 +15,9 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes, equal texts together."""
-    placed = sharding.assign_shards(_table(spark, root, "documents"), n_shards=24)
-    return placed.select(
-        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+    docs = _table(spark, root, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    return sharding.assign_shards(docs, n_shards=24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
 
