@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import mixing, sharding, warc
+from starmart.llm import mixing, secret_scan, sharding, warc
 from starmart.session import new_run_folder
 
 
@@ -32,3 +32,19 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages with each payload stored once, then read every record back."""
     archive = warc.write_archive(_table(spark, root, "pages"), new_run_folder(spark, "page-archive"))
     return warc.record_summary(spark, archive)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens.
+
+    Three kinds are counted and digested on their own, so that their results
+    stay comparable when rules are added.
+    """
+    found = secret_scan.find_secrets(_table(spark, root, "documents").select("doc_id", "text"))
+    counted = ("assign", "access", "hex")
+    counts = [F.size(secret_scan.of_kind("secrets", kind)).cast("long").alias(f"n_{kind}") for kind in counted]
+    basic = secret_scan.of_kind("secrets", *counted)
+    return found.select(
+        "doc_id", *counts, F.sha2(secret_scan.span_list(basic), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"),
+    )
