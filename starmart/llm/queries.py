@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import mixing, secret_scan, sharding, warc
+from starmart.llm import mixing, quality, secret_scan, sharding, warc
 from starmart.session import new_run_folder
 
 
@@ -48,3 +48,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *counts, F.sha2(secret_scan.span_list(basic), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("secrets")).alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document and whether to keep it."""
+    return quality.judge(_table(spark, root, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
