@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import mixing, quality, secret_scan, sharding, warc
+from starmart.llm import decontaminate, mixing, quality, secret_scan, sharding, warc
 from starmart.session import new_run_folder
 
 
@@ -53,3 +53,15 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document and whether to keep it."""
     return quality.judge(_table(spark, root, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and of which items."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = decontaminate.find_passages(docs, _table(spark, root, "benchmark"))
+    n_hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end_word"] - p["first_word"])
+    items = F.array_join(F.sort_array(F.transform("item_ids", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
