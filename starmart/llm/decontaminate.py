@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.fm_index import FmIndex
-from starmart.llm.pieces import column, map_pieces, utf8_texts
+from starmart.llm.pieces import column, extended, extended_schema, map_pieces, utf8_texts
 from starmart.llm.text import let
 
 #: Runs of letters, digits and non-ASCII characters. A text is lower-cased in A-Z first.
@@ -111,11 +111,7 @@ class PhraseSearch:
             items[row] = sorted({i for p in np.unique(phrase[mine]) for i in self.items[self.phrases[p]]} | set(items[row]))
 
         new = {"n_words": np.diff(starts) - 1, "passages": passages, "item_ids": items}
-        kept = [(f, c) for f, c in zip(piece.schema, piece.columns) if f.name not in new]
-        yield pa.RecordBatch.from_arrays(
-            [c for _, c in kept] + [pa.array(new[k], t) for k, t in _FOUND.items()],
-            schema=pa.schema([f for f, _ in kept] + [pa.field(k, t) for k, t in _FOUND.items()]),
-        )
+        yield extended(piece, {name: pa.array(new[name], kind) for name, kind in _FOUND.items()})
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block: int = 200_000) -> DataFrame:
@@ -133,13 +129,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
     change nothing. Either table may be empty. Existing columns named like the
     new ones are replaced.
     """
-    found = docs.drop(*_FOUND).selectExpr(
-        "*", "0L AS n_words", "CAST(array() AS array<struct<first_word:int,end_word:int,start:int,end:int>>) AS passages",
-        "CAST(array() AS array<long>) AS item_ids",
-    )
-    schema = docs.drop(*_FOUND).schema
-    for field in found.schema.fields[len(schema.fields):]:
-        schema = schema.add(field.name, field.dataType)
+    schema = extended_schema(docs, _FOUND_DDL)
+    found = docs.drop(*_FOUND).select("*", *[
+        (F.lit(0) if field.name == "n_words" else F.array()).cast(field.dataType).alias(field.name) for field in schema.fields[-len(_FOUND):]
+    ])
     pairs = phrases_of(benchmark, window)
     n_blocks = max(1, -(-pairs.count() // block))
     numbered = pairs.withColumn("block", F.pmod(F.xxhash64("item_id", "phrase"), F.lit(n_blocks)))

@@ -7,7 +7,9 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def pieces(batches: Iterable[pa.RecordBatch], text_col: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -71,3 +73,53 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
 def map_pieces(df: DataFrame, text_col: str, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Run ``work`` over bounded pieces of ``df`` inside its tasks."""
     return df.mapInArrow(lambda batches: (out for piece in pieces(batches, text_col) for out in work(piece)), schema)
+
+
+def extended_schema(df: DataFrame, new: str) -> StructType:
+    """The schema of ``df`` with the columns of the DDL text ``new`` at its end, in place of equally named ones."""
+    schema, added = StructType(), StructType.fromDDL(new)
+    for field in [*df.drop(*added.fieldNames()).schema.fields, *added.fields]:
+        schema = schema.add(field)
+    return schema
+
+
+def extended(piece: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
+    """The piece with new columns at its end, in place of equally named ones."""
+    kept = [(f, c) for f, c in zip(piece.schema, piece.columns) if f.name.lower() not in {n.lower() for n in new}]
+    schema = pa.schema([f for f, _ in kept] + [pa.field(name, value.type) for name, value in new.items()])
+    return pa.RecordBatch.from_arrays([c for _, c in kept] + list(new.values()), schema=schema)
+
+
+def bucketed(ids: np.ndarray, buckets: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket and id, with its keys as a list: far smaller to shuffle than a row per key."""
+    order = np.lexsort((ids, buckets))
+    ids, buckets, keys = ids[order], buckets[order], keys[order]
+    new = np.ones(len(ids), dtype=bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (buckets[1:] != buckets[:-1])
+    starts = np.flatnonzero(new)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(ids)), pa.int32()), pa.array(keys))
+    return pa.RecordBatch.from_pydict({"bucket": pa.array(buckets[starts], pa.int32()), "id": pa.array(ids[starts], pa.int64()), "keys": lists})
+
+
+#: Bits of an id filter: two megabytes, whatever the number of ids.
+FILTER_BITS = 1 << 24
+
+
+def mark_possible(docs: DataFrame, ids: DataFrame, id_col: str, mark: str) -> DataFrame:
+    """Add the boolean ``mark``: false only for rows whose id is surely not in ``ids`` (column ``id``).
+
+    The ids are hashed to a bit map of fixed size. With very many ids most
+    rows are marked; that costs work later on, but loses nothing.
+    """
+    def bit(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column)), F.lit(FILTER_BITS))
+
+    words = ids.select(bit("id").alias("bit")).groupBy(F.shiftright("bit", 6).alias("__word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("__mask")
+    )
+    return (
+        docs.withColumn("__bit", bit(id_col)).withColumn("__word", F.shiftright("__bit", 6))
+        .join(F.broadcast(words), "__word", "left")
+        .withColumn(mark, F.coalesce(F.expr("shiftrightunsigned(__mask, cast(__bit & 63 as int)) & 1") == 1, F.lit(False)))
+        .drop("__bit", "__word", "__mask")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontaminate, mixing, quality, secret_scan, sharding, warc
+from starmart.llm import decontaminate, likelihood, mixing, near_copies, quality, repeats, secret_scan, sharding, warc
 from starmart.session import new_run_folder
 
 
@@ -65,3 +65,19 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of the text that stays."""
+    kept = repeats.remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by four-word shingles and a Jaccard index of 0.85."""
+    return near_copies.group_near_copies(_table(spark, root, "documents").select("doc_id", "text"), width=4, percent=85)
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How well a language model trained on all documents predicts each document's words from both sides."""
+    return likelihood.score(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
