@@ -164,3 +164,11 @@ def without_passages(text: Column, passages: Column) -> Column:
         return F.array_join(parts, "")
 
     return F.when(F.size(passages) > 0, let(passages, kept)).otherwise(text)
+
+
+def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The documents without their benchmark passages; one that was nothing else is dropped."""
+    found = find_passages(docs, benchmark, window)
+    covered = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end_word"] - p["first_word"])
+    rest = found.filter((F.size("passages") == 0) | (covered < F.col("n_words")))
+    return rest.withColumn("text", without_passages(F.col("text"), F.col("passages"))).select(*docs.columns)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.pieces import WordHashes, extended, extended_schema, map_pieces, utf8_texts
+from starmart.llm.pieces import WordHashes, extended, extended_schema, map_pieces, pieces, utf8_texts
 from starmart.llm.text import words
 
 #: Words before and after the hidden one that the model sees.
@@ -45,7 +45,7 @@ class WindowNetwork:
         logits /= logits.sum(axis=1, keepdims=True)
         return hidden, logits
 
-    def log_likelihood(self, around: np.ndarray, target: np.ndarray, batch: int = 4096) -> np.ndarray:
+    def log_likelihood(self, around: np.ndarray, target: np.ndarray, batch: int = 1024) -> np.ndarray:
         """The log-probability of every hidden word."""
         parts = [self._forward(around[k : k + batch])[1][np.arange(len(t)), t] for k in range(0, len(target), batch) for t in [target[k : k + batch]]]
         return np.log(np.maximum(np.concatenate(parts or [np.empty(0)]), 1e-30))
@@ -110,8 +110,6 @@ def train(texts: DataFrame, known: list[str], rounds: int) -> np.ndarray:
         start = texts.sparkSession.sparkContext.broadcast(values)
 
         def fit(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            from starmart.llm.pieces import pieces
-
             windows, model, seen = Windows(known), WindowNetwork(n_words).load(start.value), 0
             for piece in pieces(batches, "__text", 1 << 20):
                 around, target, _ = windows.of(piece)
@@ -129,7 +127,7 @@ def train(texts: DataFrame, known: list[str], rounds: int) -> np.ndarray:
     return values
 
 
-def score(docs: DataFrame, n_known: int = 240, rounds: int = 2, text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, n_known: int = 112, rounds: int = 1, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood`` and ``per_token`` to every document.
 
     The log-likelihood is the sum over all words of the log-probability that

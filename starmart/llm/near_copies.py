@@ -220,3 +220,11 @@ def group_near_copies(
         F.when(F.col("id") > -(1 << 63), F.col("id")).alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("component", "first").alias("component_id"),
     )
+
+
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The document with the smallest id of every group of near copies, once."""
+    groups = group_near_copies(docs, width, percent, id_col, text_col)
+    own = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
+    first = groups.filter(own == F.col("component_id")).select(F.col("component_id").alias("__id")).distinct()
+    return docs.withColumn("__id", own).join(first, "__id", "left_semi").dropDuplicates(["__id"]).drop("__id")
