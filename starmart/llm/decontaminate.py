@@ -70,7 +70,7 @@ class PhraseSearch:
 
     def occurrences(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Position, length and phrase of every occurrence in ``symbols``, which ends with 0."""
-        text, places = self._index_text(symbols)
+        text, places = self._index_text(symbols) if self.by_length else (symbols[:0], symbols[:0])
         if not len(text):
             return (np.empty(0, dtype=np.int64),) * 3
         index, found = FmIndex(text), []

@@ -38,10 +38,10 @@ def common_shingles(texts: DataFrame, width: int, n_buckets: int) -> np.ndarray:
     def work(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         low = np.concatenate([shingle_set(t, width, hashes) for t in utf8_texts(piece, "__text")]) & np.uint64(0xFFFFFFFF)
         low = low.astype(np.int64)
-        yield bucketed(np.zeros_like(low), low % n_buckets, (low // n_buckets - (1 << 31)).astype(np.int32))
+        yield bucketed(low % n_buckets, keys=(low // n_buckets - (1 << 31)).astype(np.int32))
 
-    packed = map_pieces(texts, "__text", work, "bucket int, id long, keys array<int>")
-    counts = packed.repartition("bucket").select("bucket", F.explode("keys").alias("key")).groupBy("bucket", "key").count()
+    packed = map_pieces(texts, "__text", work, "bucket int, keys array<int>")
+    counts = packed.repartition("bucket").select("bucket", F.explode("keys").alias("key")).groupBy("key", "bucket").count()
     bit = ((F.col("key").cast("long") + (1 << 31)) * n_buckets + F.col("bucket")) % COMMON_BITS
     words = counts.filter(F.col("count") >= COMMON_FROM).select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("mask")
@@ -146,7 +146,8 @@ def link_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
         spans = counts[mine]
         at = np.repeat(first[mine] - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
         shared = np.bincount(holders[at], minlength=n)
-        linked = 100 * shared >= percent * (sizes + sizes[one] - shared)
+        linked = (shared > 0) & (100 * shared >= percent * (sizes + sizes[one] - shared))
+        linked[one] = True
         joined = np.unique(label[linked])
         label[np.isin(label, joined)] = joined[0]
         waiting[one] = False

@@ -90,15 +90,14 @@ def extended(piece: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c for _, c in kept] + list(new.values()), schema=schema)
 
 
-def bucketed(ids: np.ndarray, buckets: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket and id, with its keys as a list: far smaller to shuffle than a row per key."""
-    order = np.lexsort((ids, buckets))
-    ids, buckets, keys = ids[order], buckets[order], keys[order]
-    new = np.ones(len(ids), dtype=bool)
-    new[1:] = (ids[1:] != ids[:-1]) | (buckets[1:] != buckets[:-1])
-    starts = np.flatnonzero(new)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(ids)), pa.int32()), pa.array(keys))
-    return pa.RecordBatch.from_pydict({"bucket": pa.array(buckets[starts], pa.int32()), "id": pa.array(ids[starts], pa.int64()), "keys": lists})
+def bucketed(buckets: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with its values as lists: far smaller to shuffle than a row per value."""
+    order = np.argsort(buckets.astype(np.uint16) if buckets.max(initial=0) < 1 << 16 else buckets, kind="stable")
+    buckets = buckets[order]
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    offsets = pa.array(np.append(starts, len(buckets)), pa.int32())
+    lists = {name: pa.ListArray.from_arrays(offsets, pa.array(v[order])) for name, v in values.items()}
+    return pa.RecordBatch.from_pydict({"bucket": pa.array(buckets[starts], pa.int32()), **lists})
 
 
 #: Bits of an id filter: two megabytes, whatever the number of ids.

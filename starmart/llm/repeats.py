@@ -14,7 +14,7 @@ from starmart.llm.pieces import (
 )
 from starmart.session import new_run_folder
 
-_BUCKETED = "bucket int, id long, keys {}"
+_BUCKETED = "bucket int, ids array<long>, keys {}"
 
 
 def _runs(piece: pa.RecordBatch, hashes: WordHashes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -33,7 +33,7 @@ def _blocks(block: int, n_buckets: int) -> Callable[[pa.RecordBatch], Iterator[p
         ids, found, places = _runs(piece, hashes, block)
         buckets, rest = (found % np.uint64(n_buckets)).astype(np.int32), found // np.uint64(n_buckets)
         keys = (rest.astype(np.int64) & 0x3FFFFFFF) << 1 | (places % block == 0)
-        yield bucketed(ids, buckets, keys.astype(np.int32))
+        yield bucketed(buckets, ids=ids, keys=keys.astype(np.int32))
 
     return work
 
@@ -43,11 +43,16 @@ def _windows(width: int, n_buckets: int) -> Callable[[pa.RecordBatch], Iterator[
 
     def work(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids, found, _ = _runs(piece, hashes, width)
-        yield bucketed(ids, (found % np.uint64(n_buckets)).astype(np.int32), found.view(np.int64))
+        yield bucketed((found % np.uint64(n_buckets)).astype(np.int32), ids=ids, keys=found.view(np.int64))
 
     return work
 
 
+def _unpacked(packed: DataFrame) -> DataFrame:
+    """One row per id and key; the rows of a bucket lie in one partition, which later windows reuse."""
+    return packed.repartition("bucket").select("bucket", F.inline(F.arrays_zip("ids", "keys"))).toDF("bucket", "id", "key")
+
+
 def documents_with_shared_blocks(texts: DataFrame, block: int, n_buckets: int) -> DataFrame:
     """Ids of documents in which a reference block of one document meets a probe of another.
 
@@ -55,9 +60,9 @@ def documents_with_shared_blocks(texts: DataFrame, block: int, n_buckets: int) -
     ``block``; probes are the runs at every place.
     """
     packed = map_pieces(texts, "__text", _blocks(block, n_buckets), _BUCKETED.format("array<int>"))
-    rows = packed.repartition("bucket").select("bucket", "id", F.explode("keys").alias("key"))
+    rows = _unpacked(packed)
     rows = rows.select("bucket", "id", F.shiftright("key", 1).alias("block"), F.col("key").bitwiseAND(1).alias("is_reference"))
-    same = Window.partitionBy("bucket", "block")
+    same = Window.partitionBy("block", "bucket")
     met = (F.max("is_reference").over(same) == 1) & (F.min("id").over(same) < F.max("id").over(same))
     return rows.withColumn("met", met).filter("met").select("id").distinct()
 
@@ -65,8 +70,8 @@ def documents_with_shared_blocks(texts: DataFrame, block: int, n_buckets: int) -
 def repeated_windows(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
     """Per document (``__of``), hashes of its ``width``-word windows that a document with a smaller id has, too."""
     packed = map_pieces(texts, "__text", _windows(width, n_buckets), _BUCKETED.format("array<long>"))
-    rows = packed.repartition("bucket").select("bucket", "id", F.explode("keys").alias("key"))
-    first = F.min("id").over(Window.partitionBy("bucket", "key"))
+    rows = _unpacked(packed)
+    first = F.min("id").over(Window.partitionBy("key", "bucket"))
     later = rows.withColumn("first", first).filter(F.col("id") > F.col("first"))
     return later.groupBy(F.col("id").alias("__of")).agg(F.collect_set("key").alias("__repeats"))
 
