@@ -1,11 +1,9 @@
-"""Approximate summaries of the sales: distinct customers, order-value quantiles, heavy-hitter products.
+"""Summaries of the sales: distinct customers, order-value quantiles, heavy-hitter products.
 
-Each uses Spark's mergeable aggregate sketches, so every task summarizes its
-own rows and only the small sketch states are shuffled:
+Every task summarizes its own rows first, so that little is shuffled:
 
-* distinct customers: HyperLogLog++ (``approx_count_distinct``), with an
-  exact count for the countries whose estimate is small, where a relative
-  error would be visible;
+* distinct customers: an exact count, since tasks already reduce the lines to
+  one row per customer and country;
 * quantiles: the Greenwald-Khanna sketch behind ``percentile_approx``, which
   returns a value that occurs in the data;
 * heavy hitters: per-product line counts combined map-side, so a product
@@ -20,34 +18,16 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import TOTAL
 from starmart.operators.orders import order_totals
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Below this estimate a country's customers are counted exactly.
-EXACT_BELOW = 1000
 # Rank accuracy of the quantile sketch: rank error at most 1 / QUANTILE_ACCURACY of the count.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 
 
 def distinct_customers_by_country(sales_lines: DataFrame) -> DataFrame:
-    """Estimated distinct customers per country, exact where the estimate is under ``EXACT_BELOW``.
-
-    The exact pass reads only the lines of the small countries, picked by a
-    broadcast semi-join against a list bounded by the number of countries.
-    """
-    estimate = sales_lines.groupBy("country").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("approx_customers")
-    )
-    small = estimate.where(F.col("approx_customers") < EXACT_BELOW).select("country")
-    exact = (
-        sales_lines.join(F.broadcast(small), "country", "left_semi")
-        .select("country", "customer_id")
-        .distinct()
-        .groupBy("country")
-        .agg(F.count(F.lit(1)).alias("exact_customers"))
-    )
-    return estimate.join(exact, "country", "left").select(
-        "country", F.coalesce("exact_customers", "approx_customers").cast("bigint").alias("approx_customers")
+    """Distinct customers per country."""
+    return (
+        sales_lines.where(F.col("customer_id").isNotNull()).select("country", "customer_id").distinct()
+        .groupBy("country").agg(F.count(F.lit(1)).alias("approx_customers"))
     )
 
 

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmart.contracts import DIMENSION_KEYS, STAR_TABLES
@@ -110,21 +111,22 @@ COMMITS = "_commits"
 
 
 def _marker_schema() -> str:
-    return "version string, attempt string, table_name string, row_count bigint"
+    return "version string, attempt string, table_name string, row_count bigint, sequence bigint"
 
 
 def published_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every committed version's markers; empty when nothing was published yet."""
     try:
         return spark.read.schema(_marker_schema()).json(f"{root}/{COMMITS}/*")
-    except Exception:  # no commit folder yet
-        return spark.createDataFrame([], _marker_schema())
+    except AnalysisException as error:
+        return _empty_if_missing(spark, error, _marker_schema())
 
 
 def visible_version(spark: SparkSession, root: str) -> DataFrame:
-    """Marker rows of the visible version: the committed one with the greatest label."""
+    """Marker rows of the visible version: the one published last."""
     markers = published_versions(spark, root)
-    newest = markers.agg(F.max(F.struct("version", "attempt")).alias("v")).select("v.version", "v.attempt")
+    order = F.struct(F.coalesce("sequence", F.lit(0)).alias("sequence"), "version", "attempt")
+    newest = markers.agg(F.max(order).alias("v")).select("v.version", "v.attempt")
     return markers.join(newest, ["version", "attempt"])
 
 
@@ -142,11 +144,10 @@ def publish(spark: SparkSession, src: dict[str, DataFrame], root: str, version:
     Each attempt writes to its own new folder, ``root/v=<version>/<attempt>``,
     which no reader looks at. Only when the written tables pass validation
     is the commit marker ``root/_commits/v=<version>.<attempt>`` written, in one final
-    step; readers take the committed version with the greatest label. A
+    step, with the next number in publish order; readers take the highest. A
     failed or stopped attempt leaves no marker, so the old version stays
     visible, and rerunning completes the publish. Publishing a version that
-    is already committed changes nothing. Labels must sort in publish order
-    (for example zero-padded numbers or timestamps).
+    is already committed changes nothing. Labels may be any text.
 
     Returns ``(table_name, version, row_count)`` of the version visible after the run.
     """
@@ -156,8 +157,10 @@ def publish(spark: SparkSession, src: dict[str, DataFrame], root: str, version:
         attempt = f"{root}/v={version}/{attempt_id}"
         status, metrics = run_etl(spark, src, attempt)
         if status.where(F.col("status") != SUCCEEDED).limit(1).count() == 0:
+            last = published_versions(spark, root).agg(F.max("sequence")).first()[0]
             marker = metrics.select(
-                F.lit(version).alias("version"), F.lit(attempt).alias("attempt"), "table_name", "row_count"
+                F.lit(version).alias("version"), F.lit(attempt).alias("attempt"), "table_name", "row_count",
+                F.lit((last or 0) + 1).cast("bigint").alias("sequence"),
             ).coalesce(1)
             marker.write.mode("errorifexists").json(f"{root}/{COMMITS}/v={version}.{attempt_id}")
         else:
@@ -243,7 +246,8 @@ def load_increment(
     total sales after the load, lines appended by this run, and distinct
     batch lines rejected.
     """
-    existing = spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    orders = batch.select(F.col("orderNumber").alias("order_id")).distinct()
+    existing = spark.read.parquet(fact_path).select(*FACT_COLUMNS).join(orders, "order_id", "left_semi")
     loaded_keys = existing.select(F.col("order_id").alias("orderNumber"), F.col("product_id").alias("productCode"))
     report = quality.check_increment(batch, loaded_keys, src["orderheaders"], src["products"])
     quality.exit_code(report)
@@ -251,11 +255,11 @@ def load_increment(
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     appended, rejected = Observation("appended"), Observation("rejected")
     try:
-        new_rows = star.fact_from_classified(classified).join(existing, FACT_COLUMNS, "left_anti")
+        new_rows = _not_in(star.fact_from_classified(classified), existing, FACT_COLUMNS)
         new_rows.observe(appended, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(fact_path)
         refused = star.quarantine_from_classified(classified).observe(rejected, F.count(F.lit(1)).alias("n"))
         seen = _read_or_empty(spark, quarantine_path, refused.schema).select(*star.LINE_COLUMNS)
-        refused.join(seen, star.LINE_COLUMNS, "left_anti").write.mode("append").parquet(quarantine_path)
+        _not_in(refused, seen, star.LINE_COLUMNS).write.mode("append").parquet(quarantine_path)
     finally:
         classified.unpersist()
     return spark.read.parquet(fact_path).agg(
@@ -271,5 +275,18 @@ def load_increment(
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing quarantined yet
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        return _empty_if_missing(spark, error, schema)
+
+
+def _empty_if_missing(spark: SparkSession, error: AnalysisException, schema) -> DataFrame:
+    """An empty table if the error says that nothing was written at a path yet; any other error is raised."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+    return spark.createDataFrame([], schema)
+
+
+def _not_in(rows: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that ``known`` does not hold with the same values, where NULL equals NULL."""
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in columns]
+    return rows.alias("new").join(known.alias("known"), same, "left_anti")

@@ -25,8 +25,12 @@ def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return star.build_star(read_source(spark, root))
 
 
-def _detail(spark: SparkSession, root: str) -> DataFrame:
-    return serving.sales_detail(_star(spark, root))
+def _detail(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """The sales detail of the orders in a date range; the range is applied where the orders are read."""
+    src = read_source(spark, root)
+    if start is not None and end is not None:
+        src["orderheaders"] = src["orderheaders"].where(F.col("orderDate").between(F.lit(start), F.lit(end)))
+    return serving.sales_detail(star.build_star(src))
 
 
 # --- star tables -----------------------------------------------------------
@@ -98,8 +102,9 @@ def sales_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_top_products(spark: SparkSession, root: str) -> DataFrame:
+    start, end = dt.date(2004, 1, 1), dt.date(2005, 6, 30)
     return serving.top_products(
-        _detail(spark, root), start=dt.date(2004, 1, 1), end=dt.date(2005, 6, 30), country="USA", product_line="Roadsters", n=10
+        _detail(spark, root, start, end), start=start, end=end, country="USA", product_line="Roadsters", n=10
     )
 
 
@@ -112,7 +117,8 @@ def product_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_date_range(spark: SparkSession, root: str) -> DataFrame:
-    return serving.filter_sales(_detail(spark, root), start=dt.date(2004, 1, 1), end=dt.date(2004, 12, 31))
+    start, end = dt.date(2004, 1, 1), dt.date(2004, 12, 31)
+    return serving.filter_sales(_detail(spark, root, start, end), start=start, end=end)
 
 
 def filter_country(spark: SparkSession, root: str) -> DataFrame:
@@ -124,9 +130,8 @@ def filter_product_line(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_detail_datetime(spark: SparkSession, root: str) -> DataFrame:
-    return serving.detail_as_datetime(
-        _detail(spark, root), start=dt.datetime(2004, 3, 1), end=dt.datetime(2004, 6, 30)
-    )
+    start, end = dt.datetime(2004, 3, 1), dt.datetime(2004, 6, 30)
+    return serving.detail_as_datetime(_detail(spark, root, start.date(), end.date()), start=start, end=end)
 
 
 # --- customers -------------------------------------------------------------

@@ -36,7 +36,7 @@ def local_session(
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
@@ -46,7 +46,7 @@ def shared_root(spark: SparkSession) -> str:
     Jobs that must materialize intermediate tables or write their own output
     folders put them here, never on a machine-local path.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     if spark.sparkContext.getCheckpointDir() is None:

@@ -34,8 +34,10 @@ class DumpFormatError(ValueError):
 
 # Statement header: insert into `table`(`col`, ...) values
 HEADER = r"(?i)^\s*insert\s+into\s+`?(\w+)`?\s*\(([^)]*)\)\s*values\s*$"
+# Start of any statement that carries rows; one that is no HEADER has an unknown layout.
+STATEMENT = r"(?i)^\s*(insert|replace)\b"
 # One literal: a quoted string with backslash escapes, bare NULL, or a number.
-LITERAL = r"'(?:[^'\\]++|\\.)*+'|NULL|-?[0-9]+(?:\.[0-9]+)?"
+LITERAL = r"'(?:[^'\\]++|\\[\s\S])*+'|NULL|-?[0-9]+(?:\.[0-9]+)?"
 # A whole tuple line: (v, v, ...) followed by ',' or by ';' on the last line.
 TUPLE = rf"^\s*\(\s*(?:{LITERAL})(?:\s*,\s*(?:{LITERAL}))*\s*\)\s*[,;]\s*$"
 # Escapes that stand for a control character: \0 NUL, \n LF, \r CR. Any other
@@ -47,8 +49,8 @@ BUCKET_LINES = 1 << 20
 
 def _unescape(literal: F.Column) -> F.Column:
     """A quoted literal's text with its escapes resolved, or NULL for bare NULL."""
-    inner = F.regexp_extract(literal, r"^'(.*)'$", 1)
-    pieces = F.regexp_extract_all(inner, F.lit(r"\\.|[^\\]+"), 0)
+    inner = F.regexp_extract(literal, r"^'([\s\S]*)'$", 1)
+    pieces = F.regexp_extract_all(inner, F.lit(r"\\[\s\S]|[^\\]+"), 0)
 
     def resolve(p: F.Column) -> F.Column:
         out = F.substring(p, 2, 1)
@@ -86,6 +88,9 @@ def read_dump(lines: DataFrame, table: str) -> DataFrame:
     unknown layout or a tuple that does not parse, and a cast error on a
     value that does not fit its type.
     """
+    unknown = lines.where(F.col("line").rlike(STATEMENT) & ~F.col("line").rlike(HEADER)).select("line_no").limit(5).collect()
+    if unknown:
+        raise DumpFormatError(f"statements of an unknown layout at lines {[r['line_no'] for r in unknown]}")
     fields = schema_of(table).fields
     tagged = _statement_of_each_line(lines)
     headers = tagged.where(F.col("header_no").isNotNull()).select(
