@@ -5,14 +5,15 @@ count, minimum and maximum in the column's own type (numbers by value, dates
 by time, text by code point). Distinct counts are exact: the table is
 unpivoted to ``(column, value)`` pairs, which are de-duplicated with a
 map-side combine and counted per column, so no column's values ever gather
-in one task and no per-column ``COUNT(DISTINCT)`` expands the input.
+in one task and no per-column ``COUNT(DISTINCT)`` expands the input. Long texts
+are compared by their SHA-256 digest, so descriptions are never shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StringType, StructField
 
 PROFILE_SCHEMA = (
     "table_name string, column_name string, row_count bigint, null_count bigint, "
@@ -25,6 +26,20 @@ def _as_text(c: F.Column) -> F.Column:
     return c.cast("string")
 
 
+def _identity(field: StructField) -> F.Column:
+    """A short text that differs whenever two values of a column differ.
+
+    Digests have 64 characters and texts kept as they are have fewer, so the
+    two never meet.
+    """
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, BinaryType):
+        return F.sha2(value, 256)
+    if isinstance(field.dataType, StringType):
+        return F.when(F.length(value) < 64, value).otherwise(F.sha2(value, 256))
+    return _as_text(value)
+
+
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """One profile row per column of ``df``."""
     fields = df.schema.fields
@@ -57,10 +72,7 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
         F.explode(
             F.array(
                 *[
-                    F.struct(
-                        F.lit(f.name).alias("column_name"),
-                        (F.hex(F.col(f"`{f.name}`")) if isinstance(f.dataType, BinaryType) else _as_text(F.col(f"`{f.name}`"))).alias("v"),
-                    )
+                    F.struct(F.lit(f.name).alias("column_name"), _identity(f).alias("v"))
                     for f in fields
                 ]
             )

@@ -4,9 +4,9 @@ Every function is lazy and declarative, so Catalyst prunes columns down to
 the Parquet scans and chooses broadcast or sort-merge joins from sizes it
 knows. Order lines, the largest input, are shuffled once by ``orderNumber``:
 the duplicate removal and the join to the order headers share that
-partitioning. Hot keys (one customer or product holding a large share of
-rows) are split at run time by adaptive execution's skew-join handling, and
-every aggregation combines map-side before it shuffles.
+partitioning. Lines meet products by product and part (``join_products``), so
+a best seller's lines never gather in one task, and every aggregation combines
+map-side before it shuffles.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ LINE_COLUMNS = ["orderNumber", "productCode", "quantityOrdered", "priceEach", "o
 # Reasons an order line is kept out of the fact, in the order they are tested.
 REJECT_REASONS = ("missing_order", "missing_customer", "missing_product", "bad_quantity", "missing_price")
 
+#: Tasks that share the lines of one product when they are joined to the product list.
+PRODUCT_PARTS = 16
+
 CUSTOMER_TEXT = ["customerName", "contactFirstName", "contactLastName", "city", "country"]
 
 
@@ -124,6 +127,19 @@ def dim_dates(orderheaders: DataFrame) -> DataFrame:
     return dates.select(date_key("full_date").alias("date_key"), "full_date", *date_parts("full_date"))
 
 
+def join_products(lines: DataFrame, products: DataFrame, code: str, order: str, how: str = "inner") -> DataFrame:
+    """Join order lines to products by the column ``code``, with each product's lines split by order.
+
+    Every product is repeated once per part. When the product list is too
+    large to broadcast, the lines of one product are shuffled to
+    ``PRODUCT_PARTS`` tasks instead of one, and no later step can mistake that
+    layout for one by product alone.
+    """
+    part = F.pmod(F.xxhash64(order), F.lit(PRODUCT_PARTS)).cast("int")
+    repeated = products.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1))))
+    return lines.withColumn("__part", part).join(repeated, [code, "__part"], how).drop("__part")
+
+
 def classify_lines(orderdetails: DataFrame, orderheaders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every distinct order line with its fact keys and the first reason it is rejected, if any.
 
@@ -158,11 +174,8 @@ def classify_lines(orderdetails: DataFrame, orderheaders: DataFrame, customers:
         .when(F.col("quantityOrdered").isNull() | (F.col("quantityOrdered") <= 0), REJECT_REASONS[3])
         .when(F.col("priceEach").isNull(), REJECT_REASONS[4])
     )
-    return (
-        lines.join(orders, "orderNumber", "left")
-        .join(prods, "productCode", "left")
-        .withColumn("reason", reason)
-    )
+    with_orders = lines.join(orders, "orderNumber", "left")
+    return join_products(with_orders, prods, "productCode", "orderNumber", "left").withColumn("reason", reason)
 
 
 def fact_from_classified(classified: DataFrame) -> DataFrame:
@@ -210,9 +223,9 @@ def build_star(src: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def star_join(star: dict[str, DataFrame]) -> DataFrame:
     """Fact rows joined to product, country and date dimensions: the analysis-ready sales lines."""
-    f = star["fact_orders"]
+    names = star["dim_products"].select("product_id", "product_name", "product_line")
     return (
-        f.join(star["dim_products"].select("product_id", "product_name", "product_line"), "product_id")
+        join_products(star["fact_orders"], names, "product_id", "order_id")
         .join(star["dim_countries"], "country_key")
         .join(star["dim_dates"].select(F.col("date_key").alias("order_date_key"), "full_date"), "order_date_key")
         .select(

@@ -195,9 +195,7 @@ def reprocess(spark: SparkSession, src: dict[str, DataFrame], root: str, years:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        fresh.select(*columns).repartition(star_store.YEAR_COLUMN).sortWithinPartitions("order_date_key").write.insertInto(
-            table, overwrite=True
-        )
+        star_store.spread_years(fresh.select(*columns)).write.insertInto(table, overwrite=True)
         empty = spark.createDataFrame([], spark.table(table).drop(star_store.YEAR_COLUMN).schema)
         empty.createOrReplaceTempView("starmart_no_fact_rows")
         for year in years:

@@ -22,12 +22,19 @@ def with_order_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn(YEAR_COLUMN, (F.col("order_date_key") / 10000).cast("int"))
 
 
+def spread_years(fact: DataFrame) -> DataFrame:
+    """A fact with its order year, laid out for a year-split write.
+
+    Rows are dealt by year and date, so several tasks write a year; adaptive
+    execution joins small shares and splits large ones. Sorting by date keeps
+    the Parquet minimum and maximum of each file tight for date filters.
+    """
+    return fact.hint("rebalance", YEAR_COLUMN, "order_date_key").sortWithinPartitions(YEAR_COLUMN, "order_date_key")
+
+
 def _writer(df: DataFrame, table: str, partition_by_year: bool):
     if table == "fact_orders" and partition_by_year:
-        # Rows of one year land in one folder; sorting by date inside each
-        # file keeps Parquet min/max statistics tight for date filters.
-        out = with_order_year(df).repartition(YEAR_COLUMN).sortWithinPartitions("order_date_key")
-        return out.write.mode("overwrite").partitionBy(YEAR_COLUMN)
+        return spread_years(with_order_year(df)).write.mode("overwrite").partitionBy(YEAR_COLUMN)
     return df.write.mode("overwrite")
 
 
