@@ -8,7 +8,7 @@ distinct over order lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.contracts import ORDER_STATUSES
@@ -70,6 +70,27 @@ def order_status_merge(orderheaders: DataFrame, order_changes: DataFrame) -> Dat
     )
 
 
+def status_changes_by_day(orderheaders: DataFrame, order_changes: DataFrame) -> DataFrame:
+    """Orders that moved from one status to another, per day.
+
+    An order's events follow one another by ``changed_at``, then
+    ``change_id``; the first one starts from the status in the order header.
+    Events that repeat the status before them are no change.
+    """
+    headers = unique_orders(orderheaders).select("orderNumber", F.col("status").alias("first_status"))
+    events = order_changes.select("orderNumber", "change_id", "changed_at", "status").dropDuplicates()
+    in_order = Window.partitionBy("orderNumber").orderBy("changed_at", "change_id")
+    before = F.when(F.row_number().over(in_order) == 1, F.col("first_status")).otherwise(F.lag("status").over(in_order))
+    moves = events.join(headers, "orderNumber").select(
+        "orderNumber",
+        F.to_date("changed_at").alias("day"),
+        canonical_status(before).alias("from_status"),
+        canonical_status(F.col("status")).alias("to_status"),
+    )
+    changed = moves.where(~F.col("from_status").eqNullSafe(F.col("to_status"))).dropDuplicates()
+    return changed.groupBy("day", "from_status", "to_status").agg(F.count(F.lit(1)).alias("orders"))
+
+
 def publish_merged(spark, merged: DataFrame, path: str) -> DataFrame:
     """Write the merged orders to ``path``, replacing what is there, and read them back.
 

@@ -61,6 +61,12 @@ def sales_detail(star: dict[str, DataFrame]) -> DataFrame:
     return joined.groupBy(*DETAIL_KEYS).agg(to_total(F.sum("total_sales")).alias("total_sales"))
 
 
+def ordered_between(star: dict[str, DataFrame], start: dt.date, end: dt.date) -> dict[str, DataFrame]:
+    """The star with only the fact rows of a date range, cut by date key where a written fact is read."""
+    first, last = (int(day.strftime("%Y%m%d")) for day in (start, end))
+    return {**star, "fact_orders": star["fact_orders"].where(F.col("order_date_key").between(first, last))}
+
+
 def sales_by_product_line(star: dict[str, DataFrame]) -> DataFrame:
     """Total sales per product line, ranked from the best seller."""
     per_key = star["fact_orders"].groupBy("product_id").agg(F.sum("sales_amount").alias("total_sales"))
@@ -114,6 +120,13 @@ def top_products(
     )
 
 
+def published_top_products(
+    star: dict[str, DataFrame], start: dt.date, end: dt.date, country: str | None = None, product_line: str | None = None, n: int = 10
+) -> DataFrame:
+    """The dashboard answered from a written star; only fact rows of the date range are read."""
+    return top_products(sales_detail(ordered_between(star, start, end)), start, end, country, product_line, n)
+
+
 def filter_options(detail: DataFrame) -> DataFrame:
     """The dashboard filters' choices as (filter, value) rows, computed in one distributed pass."""
     countries = detail.select(F.lit("country").alias("filter"), F.col("country").alias("value")).distinct()

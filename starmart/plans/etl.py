@@ -12,7 +12,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmart.contracts import DIMENSION_KEYS, STAR_TABLES
@@ -116,10 +115,7 @@ def _marker_schema() -> str:
 
 def published_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every committed version's markers; empty when nothing was published yet."""
-    try:
-        return spark.read.schema(_marker_schema()).json(f"{root}/{COMMITS}/*")
-    except AnalysisException as error:
-        return _empty_if_missing(spark, error, _marker_schema())
+    return star_store.read_or_empty(spark, f"{root}/{COMMITS}/*", _marker_schema(), "json")
 
 
 def visible_version(spark: SparkSession, root: str) -> DataFrame:
@@ -143,8 +139,7 @@ def publish(spark: SparkSession, src: dict[str, DataFrame], root: str, version:
 
     Each attempt writes to its own new folder, ``root/v=<version>/<attempt>``,
     which no reader looks at. Only when the written tables pass validation
-    is the commit marker ``root/_commits/v=<version>.<attempt>`` written, in one final
-    step, with the next number in publish order; readers take the highest. A
+    is a commit marker written under ``root/_commits``, in one final step, with the next number in publish order; readers take the highest. A
     failed or stopped attempt leaves no marker, so the old version stays
     visible, and rerunning completes the publish. Publishing a version that
     is already committed changes nothing. Labels may be any text.
@@ -153,21 +148,33 @@ def publish(spark: SparkSession, src: dict[str, DataFrame], root: str, version:
     """
     committed = published_versions(spark, root).where(F.col("version") == version).limit(1).count() > 0
     if not committed:
-        attempt_id = uuid.uuid4().hex
-        attempt = f"{root}/v={version}/{attempt_id}"
-        status, metrics = run_etl(spark, src, attempt)
-        if status.where(F.col("status") != SUCCEEDED).limit(1).count() == 0:
-            last = published_versions(spark, root).agg(F.max("sequence")).first()[0]
-            marker = metrics.select(
-                F.lit(version).alias("version"), F.lit(attempt).alias("attempt"), "table_name", "row_count",
-                F.lit((last or 0) + 1).cast("bigint").alias("sequence"),
-            ).coalesce(1)
-            marker.write.mode("errorifexists").json(f"{root}/{COMMITS}/v={version}.{attempt_id}")
-        else:
+        written = write_version(spark, src, root, version)
+        if written is None:
             log.error("version %s failed validation and was not published", version)
+        else:
+            commit_version(spark, root, written)
     return visible_version(spark, root).select("table_name", "version", "row_count")
 
 
+def write_version(spark: SparkSession, src: dict[str, DataFrame], root: str, version: str) -> DataFrame | None:
+    """Write and validate the tables of a version in a new folder that no reader looks at.
+
+    Returns a row per table for ``commit_version``, or ``None`` if a check failed.
+    """
+    attempt = f"{root}/v={version}/{uuid.uuid4().hex}"
+    status, metrics = run_etl(spark, src, attempt)
+    if status.where(F.col("status") != SUCCEEDED).limit(1).count():
+        return None
+    return metrics.select(F.lit(version).alias("version"), F.lit(attempt).alias("attempt"), "table_name", "row_count")
+
+
+def commit_version(spark: SparkSession, root: str, written: DataFrame) -> None:
+    """Make a written version the visible one."""
+    last = published_versions(spark, root).agg(F.max("sequence")).first()[0]
+    marker = written.withColumn("sequence", F.lit((last or 0) + 1).cast("bigint")).coalesce(1)
+    marker.write.mode("errorifexists").json(f"{root}/{COMMITS}/{uuid.uuid4().hex}")
+
+
 # --- reprocessing chosen years -----------------------------------------------
 
 
@@ -256,7 +263,7 @@ def load_increment(
         new_rows = _not_in(star.fact_from_classified(classified), existing, FACT_COLUMNS)
         new_rows.observe(appended, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(fact_path)
         refused = star.quarantine_from_classified(classified).observe(rejected, F.count(F.lit(1)).alias("n"))
-        seen = _read_or_empty(spark, quarantine_path, refused.schema).select(*star.LINE_COLUMNS)
+        seen = star_store.read_or_empty(spark, quarantine_path, refused.schema).select(*star.LINE_COLUMNS)
         _not_in(refused, seen, star.LINE_COLUMNS).write.mode("append").parquet(quarantine_path)
     finally:
         classified.unpersist()
@@ -270,20 +277,6 @@ def load_increment(
     )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        return _empty_if_missing(spark, error, schema)
-
-
-def _empty_if_missing(spark: SparkSession, error: AnalysisException, schema) -> DataFrame:
-    """An empty table if the error says that nothing was written at a path yet; any other error is raised."""
-    if error.getCondition() != "PATH_NOT_FOUND":
-        raise error
-    return spark.createDataFrame([], schema)
-
-
 def _not_in(rows: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
     """Rows that ``known`` does not hold with the same values, where NULL equals NULL."""
     same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in columns]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.contracts import SOURCE_TABLES, STAR_TABLES
 from starmart.functions.columns import to_total
-from starmart.operators import approx, basket, breakdowns, customers, hierarchy, learn, orders, profile, quality, serving, star
+from starmart.operators import approx, basket, breakdowns, customers, hierarchy, learn, line_changes, orders, profile, quality, serving, star
 from starmart.plans import etl, loading, serving_sql
 from starmart.session import new_run_folder, shared_root
 from starmart.sources import dump, star_store
@@ -210,6 +210,22 @@ def order_status_merge(spark: SparkSession, root: str) -> DataFrame:
     return orders.publish_merged(spark, _merged(spark, root), new_run_folder(spark, "order_status"))
 
 
+def order_status_changes_by_day(spark: SparkSession, root: str) -> DataFrame:
+    src = read_source(spark, root, ("orderheaders", "order_changes"))
+    return orders.status_changes_by_day(src["orderheaders"], src["order_changes"])
+
+
+def order_line_fulfilment(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries and returns per order line; changes without a line are written to a folder of their own."""
+    fact, changes = fact_orders(spark, root), spark.read.parquet(f"{root}/line_changes.parquet")
+    line_changes.unmatched_changes(fact, changes).write.parquet(new_run_folder(spark, "unmatched-line-changes"))
+    return line_changes.fulfilment(fact, changes)
+
+
+def product_returns(spark: SparkSession, root: str) -> DataFrame:
+    return line_changes.product_returns(fact_orders(spark, root), spark.read.parquet(f"{root}/line_changes.parquet"))
+
+
 def late_shipments_by_month(spark: SparkSession, root: str) -> DataFrame:
     return orders.late_shipments_by_month(_merged(spark, root), read_source(spark, root)["orderheaders"])
 
@@ -421,6 +437,15 @@ def star_publish_atomic(spark: SparkSession, root: str) -> DataFrame:
     return etl.publish(spark, read_source(spark, root), out, "v0001")
 
 
+def star_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Write the star flat and split by order year, and compare the two year by year."""
+    flat, _, _ = _written_star(spark, root)
+    by_year, status, _ = _written_star(spark, root, partition_by_year=True)
+    if not status.where(F.col("status") != etl.SUCCEEDED).isEmpty():
+        raise RuntimeError(f"the year-split star under {by_year} failed its checks")
+    return star_store.compare_layouts(spark, flat, by_year)
+
+
 def reprocess_years(spark: SparkSession, root: str) -> DataFrame:
     """Write a year-split star, then rebuild the 2004 fact rows in place."""
     out, _, _ = _written_star(spark, root, partition_by_year=True)
@@ -489,9 +514,11 @@ def management_chain_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    shared_root(spark)
     return learn.customer_segments(_star(spark, root)["fact_orders"], dt.date(2006, 1, 1), k=4)
 
 
 def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    shared_root(spark)
     s = _star(spark, root)
     return learn.quarter_forecast(s["fact_orders"], s["dim_products"])

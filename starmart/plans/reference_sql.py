@@ -290,6 +290,12 @@ FROM (
 
 # --- orders ---------------------------------------------------------------------
 
+
+def canonical_status(x: str) -> str:
+    names = " ".join(f"WHEN '{s.lower()}' THEN '{s}'" for s in ("Shipped", "Cancelled", "In Process", "On Hold", "Resolved", "Disputed"))
+    return f"(CASE lower({_trim(x)}) {names} ELSE {_trim(x)} END)"
+
+
 ORDER_STATUS_MERGE_SQL = f"""SELECT h.orderNumber, h.orderDate, h.customerNumber,
   (CASE lower({_trim('coalesce(e.status, h.status)')})
      WHEN 'shipped' THEN 'Shipped' WHEN 'cancelled' THEN 'Cancelled' WHEN 'in process' THEN 'In Process'
@@ -604,3 +610,44 @@ DQ_SCHEMA_CONTRACT_SQL = "\nUNION ALL ".join(
     for t in ("fact_orders", "dim_customers", "dim_products", "dim_dates", "dim_countries")
     for f in _schema_of(t).fields
 )
+
+ORDER_STATUS_CHANGES_BY_DAY_SQL = f"""WITH ev AS (
+  SELECT DISTINCT c.orderNumber, c.change_id, c.changed_at, c.status, h.status AS first_status
+  FROM order_changes c JOIN (SELECT DISTINCT orderNumber, status FROM orderheaders) h ON h.orderNumber = c.orderNumber
+), steps AS (
+  SELECT orderNumber, CAST(changed_at AS DATE) AS day, status AS b,
+    lag(status, 1, first_status) OVER (PARTITION BY orderNumber ORDER BY changed_at, change_id) AS a FROM ev
+), named AS (SELECT orderNumber, day, {canonical_status('a')} AS from_status, {canonical_status('b')} AS to_status FROM steps)
+SELECT day, from_status, to_status, count(DISTINCT orderNumber) AS orders FROM named WHERE from_status <> to_status GROUP BY 1, 2, 3"""
+
+_MOVES = f"""mv AS (
+  SELECT DISTINCT change_id, orderNumber, productCode, lower({_trim('kind')}) AS kind, quantity, credit, changed_on FROM line_changes
+  WHERE lower({_trim('kind')}) IN ('shipped', 'returned')
+)"""
+
+ORDER_LINE_FULFILMENT_SQL = with_star_and(
+    _MOVES,
+    """SELECT f.order_id, f.product_id, f.ordered, count(*) FILTER (WHERE kind = 'shipped') AS deliveries,
+  coalesce(sum(quantity) FILTER (WHERE kind = 'shipped'), 0) AS shipped,
+  coalesce(sum(quantity) FILTER (WHERE kind = 'returned'), 0) AS returned,
+  f.ordered - coalesce(sum(quantity) FILTER (WHERE kind = 'shipped'), 0) AS open_quantity,
+  max(changed_on) FILTER (WHERE kind = 'shipped') AS last_shipped
+FROM (SELECT order_id, product_id, sum(quantity_ordered) AS ordered FROM fact GROUP BY 1, 2) f
+JOIN mv ON mv.orderNumber = f.order_id AND mv.productCode = f.product_id GROUP BY 1, 2, 3""",
+)
+
+PRODUCT_RETURNS_SQL = with_star_and(
+    _MOVES,
+    """SELECT f.product_id, f.n AS units_sold, coalesce(r.n, 0) AS units_returned, coalesce(r.n, 0) / f.n AS return_rate,
+  f.s AS total_sales, coalesce(r.c, 0) AS credited, f.s - coalesce(r.c, 0) AS net_sales
+FROM (SELECT product_id, sum(quantity_ordered) AS n, sum(sales_amount) AS s FROM fact GROUP BY 1) f
+LEFT JOIN (
+  SELECT productCode, sum(quantity) AS n, sum(credit) AS c FROM mv
+  WHERE kind = 'returned' AND (orderNumber, productCode) IN (SELECT (order_id, product_id) FROM fact) GROUP BY 1
+) r ON r.productCode = f.product_id""",
+)
+
+STAR_BY_YEAR_SQL = with_star(
+    """SELECT CAST(year(full_date) AS INTEGER) AS order_year, count(*) AS row_count, sum(sales_amount) AS total_sales, true AS same_as_flat
+FROM fact GROUP BY 1"""
+)

@@ -8,8 +8,10 @@ columns, so the extra partition column never leaks into results.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.contracts import STAR_TABLES, schema_of
 from starmart.functions.columns import TOTAL
@@ -69,6 +71,16 @@ def write_observed(star: dict[str, DataFrame], root: str, partition_by_year: boo
     return spark.createDataFrame(rows, f"table_name string, row_count bigint, total_sales {TOTAL}")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, source: str = "parquet") -> DataFrame:
+    """What was written at ``path``, or an empty table if nothing was yet; any other error is raised."""
+    try:
+        return spark.read.schema(schema).format(source).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One star table read back with exactly its contract columns, in contract order."""
     df = spark.read.parquet(f"{root}/{table}")
@@ -79,6 +91,36 @@ def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, root, t) for t in STAR_TABLES}
 
 
+def compare_layouts(spark: SparkSession, flat: str, by_year: str) -> DataFrame:
+    """Per order year of a year-split star: rows, sales, and whether they are those of the flat star.
+
+    Rows are compared by all columns and by how often they occur; so are
+    column names and types. Raises ``ValueError`` if a dimension differs.
+    """
+    for table in STAR_TABLES[1:]:
+        a, b = (spark.read.parquet(f"{root}/{table}") for root in (flat, by_year))
+        if a.dtypes != b.dtypes or not _copies(a, b).where("in_first != in_second").isEmpty():
+            raise ValueError(f"{table} differs between {flat} and {by_year}")
+    split, whole = (spark.read.parquet(f"{root}/fact_orders") for root in (by_year, flat))
+    same_columns = split.drop(YEAR_COLUMN).dtypes == whole.dtypes
+    rows = _copies(split.select(*whole.columns, YEAR_COLUMN), with_order_year(whole))
+    return (
+        rows.groupBy(YEAR_COLUMN)
+        .agg(
+            F.sum("in_first").alias("row_count"),
+            F.sum(F.col("sales_amount") * F.col("in_first").cast("decimal(12,0)")).cast(TOTAL).alias("total_sales"),
+            (F.every(F.col("in_first") == F.col("in_second")) & F.lit(same_columns)).alias("same_as_flat"),
+        )
+        .where("row_count > 0")
+    )
+
+
+def _copies(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Every distinct row of two equally built tables with the number of its copies in each."""
+    marked = first.withColumns({"__a": F.lit(1), "__b": F.lit(0)}).unionByName(second.withColumns({"__a": F.lit(0), "__b": F.lit(1)}))
+    return marked.groupBy(*first.columns).agg(F.sum("__a").alias("in_first"), F.sum("__b").alias("in_second"))
+
+
 def register_star(spark: SparkSession, root: str, database: str) -> dict[str, DataFrame]:
     """Make the five folders tables of ``database`` and return them scanned by name.
 

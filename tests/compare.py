@@ -9,7 +9,7 @@ import os
 import duckdb
 
 RAW = ["offices", "employees", "productlines", "products", "customers", "orderheaders", "orderdetails",
-       "payments", "order_changes", "dump_lines"]
+       "payments", "order_changes", "line_changes", "dump_lines"]
 
 
 def duck(root: str, sql: str) -> list[tuple]:
