@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +20,44 @@ from starmart.session import new_run_folder
 _BUCKETED = "bucket int, ids array<long>, keys {}"
 
 
-def _runs(piece: pa.RecordBatch, hashes: WordHashes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document id, hash and place of every run of ``width`` words in a piece."""
-    runs = [window_hashes(hashes.of(text.split()), width) for text in utf8_texts(piece, "__text")]
-    lengths = np.array([len(r) for r in runs])
-    places = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return np.repeat(column(piece, "__id").to_numpy(zero_copy_only=False), lengths), np.concatenate(runs), places
+class Runs(NamedTuple):
+    """All runs of some number of words inside the texts of a piece, as parallel arrays."""
+
+    text: np.ndarray  # number of the text in the piece
+    place: np.ndarray  # first word, counted within the text
+    start: np.ndarray  # first word, counted over all texts of the piece
+    hash: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Runs:
+        return Runs(*(values[chosen] for values in self))
+
+
+def word_hashes(texts: list[list[bytes]], hashes: WordHashes) -> np.ndarray:
+    return hashes.of(list(chain.from_iterable(texts)))
+
+
+def runs(line: np.ndarray, lengths: np.ndarray, width: int) -> Runs:
+    """The runs of ``width`` words in texts of the given lengths, whose word hashes follow each other in ``line``."""
+    found = window_hashes(line, width)
+    text = np.repeat(np.arange(len(lengths)), lengths)[: len(found)]
+    place = np.arange(len(found)) - (np.cumsum(lengths) - lengths)[text]
+    start = np.flatnonzero(place + width <= lengths[text])
+    return Runs(text[start], place[start], start, found[start])
+
+
+def listed(text: np.ndarray, values: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each value stands in the list that belongs to its text; a null list is empty."""
+    def of_text(numbers: np.ndarray, values: np.ndarray) -> pa.Array:
+        return pa.array(values.astype(np.int64) + numbers * 0x1E3779B97F4A7C15)
+
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    known = of_text(np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy(zero_copy_only=False))
+    return pc.is_in(of_text(text, values), value_set=known).to_numpy(zero_copy_only=False)
+
+
+def _split(found: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket of each block, and 30 more bits of its hash."""
+    return (found % np.uint64(n_buckets)).astype(np.int32), (found // np.uint64(n_buckets)).astype(np.int64) & 0x3FFFFFFF
 
 
 def _blocks(block: int, n_buckets: int) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
@@ -30,20 +65,33 @@ def _blocks(block: int, n_buckets: int) -> Callable[[pa.RecordBatch], Iterator[p
     hashes = WordHashes()
 
     def work(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, found, places = _runs(piece, hashes, block)
-        buckets, rest = (found % np.uint64(n_buckets)).astype(np.int32), found // np.uint64(n_buckets)
-        keys = (rest.astype(np.int64) & 0x3FFFFFFF) << 1 | (places % block == 0)
-        yield bucketed(buckets, ids=ids, keys=keys.astype(np.int32))
+        texts = [text.split() for text in utf8_texts(piece, "__text")]
+        found = runs(word_hashes(texts, hashes), np.array([len(t) for t in texts]), block)
+        buckets, keys = _split(found.hash, n_buckets)
+        ids = column(piece, "__id").to_numpy(zero_copy_only=False)[found.text]
+        yield bucketed(buckets, ids=ids, keys=(keys << 1 | (found.place % block == 0)).astype(np.int32))
 
     return work
 
 
-def _windows(width: int, n_buckets: int) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+def _windows(width: int, block: int, n_buckets: int) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """The runs of ``width`` words around the reference blocks listed in ``__blocks``.
+
+    Each run holds the first reference block at or after its start.
+    """
     hashes = WordHashes()
 
     def work(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, found, _ = _runs(piece, hashes, width)
-        yield bucketed((found % np.uint64(n_buckets)).astype(np.int32), ids=ids, keys=found.view(np.int64))
+        texts = [text.split() for text in utf8_texts(piece, "__text")]
+        line, lengths = word_hashes(texts, hashes), np.array([len(t) for t in texts])
+        blocks = runs(line, lengths, block)
+        blocks = blocks.where(blocks.place % block == 0)
+        met = np.zeros(len(line), dtype=bool)
+        met[blocks.start[listed(blocks.text, _split(blocks.hash, n_buckets)[1], column(piece, "__blocks"))]] = True
+        found = runs(line, lengths, width)
+        found = found.where(met[found.start + -found.place % block])
+        ids = column(piece, "__id").to_numpy(zero_copy_only=False)[found.text]
+        yield bucketed((found.hash % np.uint64(n_buckets)).astype(np.int32), ids=ids, keys=found.hash.view(np.int64))
 
     return work
 
@@ -53,8 +101,8 @@ def _unpacked(packed: DataFrame) -> DataFrame:
     return packed.repartition("bucket").select("bucket", F.inline(F.arrays_zip("ids", "keys"))).toDF("bucket", "id", "key")
 
 
-def documents_with_shared_blocks(texts: DataFrame, block: int, n_buckets: int) -> DataFrame:
-    """Ids of documents in which a reference block of one document meets a probe of another.
+def shared_blocks(texts: DataFrame, block: int, n_buckets: int) -> DataFrame:
+    """Per document (``id``), the reference blocks that a probe of another document meets (``blocks``).
 
     Reference blocks are the runs of ``block`` words at places divisible by
     ``block``; probes are the runs at every place.
@@ -63,13 +111,16 @@ def documents_with_shared_blocks(texts: DataFrame, block: int, n_buckets: int) -
     rows = _unpacked(packed)
     rows = rows.select("bucket", "id", F.shiftright("key", 1).alias("block"), F.col("key").bitwiseAND(1).alias("is_reference"))
     same = Window.partitionBy("block", "bucket")
-    met = (F.max("is_reference").over(same) == 1) & (F.min("id").over(same) < F.max("id").over(same))
-    return rows.withColumn("met", met).filter("met").select("id").distinct()
+    met = rows.withColumn("met", F.min("id").over(same) < F.max("id").over(same)).filter("met AND is_reference = 1")
+    return met.groupBy("id").agg(F.collect_set("block").alias("blocks"))
+
 
+def repeated_windows(texts: DataFrame, width: int, block: int, n_buckets: int) -> DataFrame:
+    """Per document (``__of``), hashes of its ``width``-word windows that a document with a smaller id has, too.
 
-def repeated_windows(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
-    """Per document (``__of``), hashes of its ``width``-word windows that a document with a smaller id has, too."""
-    packed = map_pieces(texts, "__text", _windows(width, n_buckets), _BUCKETED.format("array<long>"))
+    Only windows around the shared blocks (``__blocks``) can be such.
+    """
+    packed = map_pieces(texts, "__text", _windows(width, block, n_buckets), _BUCKETED.format("array<long>"))
     rows = _unpacked(packed)
     first = F.min("id").over(Window.partitionBy("key", "bucket"))
     later = rows.withColumn("first", first).filter(F.col("id") > F.col("first"))
@@ -81,20 +132,21 @@ def _cut(width: int) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
     hashes = WordHashes()
 
     def work(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        n_words, n_removed, kept = [], [], []
-        for text, repeats in zip(utf8_texts(piece, "__text"), column(piece, "__repeats")):
-            words = text.split()
-            n_words.append(len(words))
-            if repeats.is_valid and len(repeats):
-                edges = np.zeros(len(words) + 1, dtype=np.int64)
-                hit = np.flatnonzero(np.isin(window_hashes(hashes.of(words), width).view(np.int64), repeats.values.to_numpy()))
-                np.add.at(edges, hit, 1)
-                np.add.at(edges, hit + width, -1)
-                words = [words[k] for k in np.flatnonzero(np.cumsum(edges)[:-1] == 0)]
-            n_removed.append(n_words[-1] - len(words))
-            kept.append(b" ".join(words).decode())
+        texts, repeats = [text.split() for text in utf8_texts(piece, "__text")], column(piece, "__repeats")
+        n_words = np.array([len(t) for t in texts])
+        repeating = repeats.is_valid().to_numpy(zero_copy_only=False)
+        lengths = np.where(repeating, n_words, 0)
+        found = runs(word_hashes([t for t, r in zip(texts, repeating) if r], hashes), lengths, width)
+        hit = found.start[listed(found.text, found.hash.view(np.int64), repeats)]
+        edges = np.zeros(lengths.sum() + 1, dtype=np.int64)
+        np.add.at(edges, hit, 1)
+        np.add.at(edges, hit + width, -1)
+        stays, ends = np.cumsum(edges)[:-1] == 0, np.cumsum(lengths)
+        for k in np.flatnonzero(repeating):
+            texts[k] = [texts[k][w] for w in np.flatnonzero(stays[ends[k] - lengths[k] : ends[k]])]
         yield extended(piece, {
-            "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "kept_text": pa.array(kept, pa.string()),
+            "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_words - [len(t) for t in texts], pa.int64()),
+            "kept_text": pa.array([b" ".join(t).decode() for t in texts], pa.string()),
         })
 
     return work
@@ -106,29 +158,29 @@ def remove_repeats(docs: DataFrame, width: int = 13, id_col: str = "doc_id", tex
     A word is removed if it lies in a run of ``width`` words or more that also
     occurs in a document with a smaller id. First, fixed blocks of about half
     that width are met with every rolling run of the same width: any longer
-    common run holds such a block, so documents without a hit are done. Only
-    the others compare their full windows. ``kept_text`` has the kept words,
-    joined by single spaces.
+    common run holds such a block. Then only the windows around blocks that
+    were met are compared. ``kept_text`` has the kept words, joined by single
+    spaces.
 
     A null text has no words. Rows with a null id count as the earliest
     document. Rows that share an id never remove words from each other. An
     empty table gives an empty result. Existing columns named like the new
     ones are replaced.
     """
-    n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own = docs.drop("n_words", "n_removed", "kept_text").withColumns({
-        "__id": F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))), "__text": F.col(text_col),
-    })
+    n_buckets, block = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (width + 1) // 2
+    own = docs.drop("n_words", "n_removed", "kept_text").withColumn("__id", F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))))
+    own = own.withColumnRenamed(text_col, "__text")
     texts = own.select("__id", "__text")
-    shared = documents_with_shared_blocks(texts, (width + 1) // 2, n_buckets)
     folder = new_run_folder(docs.sparkSession, "shared-blocks")
-    shared.write.parquet(folder)
-    marked = mark_possible(own, docs.sparkSession.read.parquet(folder), "__id", "__suspect")
+    shared_blocks(texts, block, n_buckets).write.parquet(folder)
+    shared = docs.sparkSession.read.parquet(folder)
+    marked = mark_possible(own, shared, "__id", "__suspect")
     suspects = marked.filter("__suspect")
-    repeats = repeated_windows(suspects.select("__id", "__text"), width, n_buckets)
+    around = suspects.select("__id", "__text").join(shared.toDF("__id", "__blocks"), "__id")
+    repeats = repeated_windows(around, width, block, n_buckets)
 
     none = F.lit(None).cast("array<long>").alias("__repeats")
     joined = suspects.join(repeats, F.col("__id") == F.col("__of"), "left").select(*own.columns, "__repeats")
     every = marked.filter("NOT __suspect").select(*own.columns, none).unionByName(joined)
     new = "n_words long, n_removed long, kept_text string"
-    return map_pieces(every, "__text", _cut(width), extended_schema(every, new)).drop("__id", "__text", "__repeats")
+    return map_pieces(every, "__text", _cut(width), extended_schema(every, new)).drop("__id", "__repeats").withColumnRenamed("__text", text_col)

@@ -168,7 +168,9 @@ def test_archive_round_trip(spark, tmp_path):
 
 
 def test_repeats(docs, rows, empty):
-    got = repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", "kept_text")
+    cut = repeats.remove_repeats(docs.withColumns({"id": F.lit("x"), "blocks": F.lit(1)}))
+    assert cut.columns == [*docs.columns, "id", "blocks", "n_words", "n_removed", "kept_text"]
+    got = cut.select("doc_id", "n_words", "n_removed", "kept_text")
     assert sorted(tuple(r) for r in got.collect()) == brute_force.repeats([r[:2] for r in rows], 13)
     assert repeats.remove_repeats(empty).count() == 0
 
