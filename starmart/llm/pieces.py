@@ -70,9 +70,11 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def map_pieces(df: DataFrame, text_col: str, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_pieces(
+    df: DataFrame, text_col: str, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str, most_bytes: int = 4 << 20
+) -> DataFrame:
     """Run ``work`` over bounded pieces of ``df`` inside its tasks."""
-    return df.mapInArrow(lambda batches: (out for piece in pieces(batches, text_col) for out in work(piece)), schema)
+    return df.mapInArrow(lambda batches: (out for piece in pieces(batches, text_col, most_bytes) for out in work(piece)), schema)
 
 
 def extended_schema(df: DataFrame, new: str) -> StructType:

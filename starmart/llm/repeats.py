@@ -18,6 +18,8 @@ from starmart.llm.pieces import (
 from starmart.session import new_run_folder
 
 _BUCKETED = "bucket int, ids array<long>, keys {}"
+#: Text that a task works through at a time; the arrays of its runs take many times as much memory.
+_PIECE = 1 << 20
 
 
 class Runs(NamedTuple):
@@ -107,7 +109,7 @@ def shared_blocks(texts: DataFrame, block: int, n_buckets: int) -> DataFrame:
     Reference blocks are the runs of ``block`` words at places divisible by
     ``block``; probes are the runs at every place.
     """
-    packed = map_pieces(texts, "__text", _blocks(block, n_buckets), _BUCKETED.format("array<int>"))
+    packed = map_pieces(texts, "__text", _blocks(block, n_buckets), _BUCKETED.format("array<int>"), _PIECE)
     rows = _unpacked(packed)
     rows = rows.select("bucket", "id", F.shiftright("key", 1).alias("block"), F.col("key").bitwiseAND(1).alias("is_reference"))
     same = Window.partitionBy("block", "bucket")
@@ -120,7 +122,7 @@ def repeated_windows(texts: DataFrame, width: int, block: int, n_buckets: int) -
 
     Only windows around the shared blocks (``__blocks``) can be such.
     """
-    packed = map_pieces(texts, "__text", _windows(width, block, n_buckets), _BUCKETED.format("array<long>"))
+    packed = map_pieces(texts, "__text", _windows(width, block, n_buckets), _BUCKETED.format("array<long>"), _PIECE)
     rows = _unpacked(packed)
     first = F.min("id").over(Window.partitionBy("key", "bucket"))
     later = rows.withColumn("first", first).filter(F.col("id") > F.col("first"))
@@ -183,4 +185,4 @@ def remove_repeats(docs: DataFrame, width: int = 13, id_col: str = "doc_id", tex
     joined = suspects.join(repeats, F.col("__id") == F.col("__of"), "left").select(*own.columns, "__repeats")
     every = marked.filter("NOT __suspect").select(*own.columns, none).unionByName(joined)
     new = "n_words long, n_removed long, kept_text string"
-    return map_pieces(every, "__text", _cut(width), extended_schema(every, new)).drop("__id", "__repeats").withColumnRenamed("__text", text_col)
+    return map_pieces(every, "__text", _cut(width), extended_schema(every, new), _PIECE).drop("__id", "__repeats").withColumnRenamed("__text", text_col)
