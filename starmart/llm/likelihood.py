@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.pieces import WordHashes, extended, extended_schema, map_pieces, pieces, utf8_texts
-from starmart.llm.text import words
+from starmart.llm.pieces import extended, extended_schema, map_pieces, pieces, utf8_texts
+from starmart.session import new_run_folder
 
 #: Words before and after the hidden one that the model sees.
 SIDES = (-2, -1, 1, 2)
 #: Numbers for all words outside the vocabulary, by hash; number 0 stands outside the text.
 RARE = 15
+#: Words outside the vocabulary whose counts every task holds, and the bytes such a word has at most.
+FREQUENT = 1 << 17
+LONGEST = 256
 
 
 class WindowNetwork:
@@ -38,57 +44,115 @@ class WindowNetwork:
         return self
 
     def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer, and the logits of all words less the largest."""
         hidden = np.tanh(sum(self.inputs[k][around[:, k]] for k in range(len(SIDES))))
-        logits = hidden @ self.outputs + self.bias
+        logits = hidden @ self.outputs
+        logits += self.bias
         logits -= logits.max(axis=1, keepdims=True)
-        np.exp(logits, out=logits)
-        logits /= logits.sum(axis=1, keepdims=True)
         return hidden, logits
 
     def log_likelihood(self, around: np.ndarray, target: np.ndarray, batch: int = 1024) -> np.ndarray:
         """The log-probability of every hidden word."""
-        parts = [self._forward(around[k : k + batch])[1][np.arange(len(t)), t] for k in range(0, len(target), batch) for t in [target[k : k + batch]]]
-        return np.log(np.maximum(np.concatenate(parts or [np.empty(0)]), 1e-30))
+        parts = [np.empty(0)]
+        for k in range(0, len(target), batch):
+            t, logits = target[k : k + batch], self._forward(around[k : k + batch])[1]
+            own = logits[np.arange(len(t)), t]
+            parts.append(own - np.log(np.exp(logits, out=logits).sum(axis=1)))
+        return np.concatenate(parts)
 
     def train(self, around: np.ndarray, target: np.ndarray, rate: float = 0.5, batch: int = 1024) -> None:
         """One pass of gradient steps over all windows."""
         for k in range(0, len(target), batch):
             a, t = around[k : k + batch], target[k : k + batch]
             hidden, error = self._forward(a)
-            error[np.arange(len(t)), t] -= 1
-            error *= rate / len(t)
+            np.exp(error, out=error)
+            error *= rate / len(t) / error.sum(axis=1, keepdims=True)
+            error[np.arange(len(t)), t] -= rate / len(t)
             back = (error @ self.outputs.T) * (1 - hidden * hidden)
             self.outputs -= hidden.T @ error
             self.bias -= error.sum(axis=0)
             for side in range(len(SIDES)):
-                words_here = np.zeros((len(t), self.inputs.shape[1]), dtype=np.float32)
-                words_here[np.arange(len(t)), a[:, side]] = 1
-                self.inputs[side] -= words_here.T @ back
+                order = np.argsort(a[:, side], kind="stable")
+                numbers = a[order, side]
+                starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+                self.inputs[side][numbers[starts]] -= np.add.reduceat(back[order], starts, axis=0)
 
 
-def vocabulary(docs: DataFrame, size: int, text_col: str) -> list[str]:
-    """The most frequent words of all documents."""
-    counts = docs.select(F.explode(words(F.col(text_col))).alias("word")).groupBy("word").count()
-    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+class WordNumbers(dict):
+    """Numbers of the known words, and of all others by hashed group; bounded in size."""
 
+    def __init__(self, known: list[bytes]) -> None:
+        self.known = {word: k + 1 + RARE for k, word in enumerate(known)}
+        super().__init__(self.known)
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 500_000:
+            self.clear()
+            self.update(self.known)
+        value = self[word] = group_of(word)
+        return value
+
+
+def group_of(word: bytes) -> int:
+    """The hashed group, from 1 to ``RARE``, of a word outside the vocabulary."""
+    return 1 + xxhash.xxh3_64_intdigest(word) % RARE
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often every word occurs in all texts (column ``__text``): ``word``, ``group``, ``count``."""
+    def table(seen: Counter) -> pa.RecordBatch:
+        columns = [pa.array(seen.keys(), pa.binary()), pa.array(map(group_of, seen), pa.int32()), pa.array(seen.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["word", "group", "count"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for piece in pieces(batches, "__text"):
+            for text in utf8_texts(piece, "__text"):
+                seen.update(text.split())
+            if len(seen) > 500_000:
+                yield table(seen)
+                seen.clear()
+        yield table(seen)
+
+    partial = texts.mapInArrow(count, "word binary, group int, count long")
+    return partial.groupBy("word", "group").agg(F.sum("count").alias("count"))
 
-class Windows:
-    """Turns the texts of a piece into numbered words and what stands around each."""
 
-    def __init__(self, known: list[str]) -> None:
-        self.numbers = {word.encode(): k + 1 + RARE for k, word in enumerate(known)}
-        self.hashes = WordHashes()
+class Shares:
+    """The share that each word outside the vocabulary has in its group, as a logarithm.
 
-    def _number(self, word: bytes) -> int:
-        return self.numbers.get(word) or 1 + self.hashes[word] % RARE
+    The most frequent words are looked up in memory. ``counts`` has all
+    others, for a join, so that memory does not grow with the corpus.
+    """
+
+    def __init__(self, counts: DataFrame, n_known: int) -> None:
+        short = counts.filter(F.octet_length("word") <= LONGEST)
+        top = short.orderBy(F.desc("count"), "word").limit(n_known + FREQUENT).collect()
+        totals = np.zeros(RARE + 1)
+        for row in counts.groupBy("group").agg(F.sum("count").alias("total")).collect():
+            totals[row["group"]] = row["total"]
+        for row in top[:n_known]:
+            totals[row["group"]] -= row["count"]
+        totals = np.log(np.maximum(totals, 1))
+        self.known = [bytes(row["word"]) for row in top[:n_known]]
+        self.frequent = dict.fromkeys(self.known, 0.0)
+        self.frequent |= {bytes(r["word"]): float(np.log(r["count"]) - totals[r["group"]]) for r in top[n_known:]}
+        total = F.element_at(F.array(*[F.lit(float(t)) for t in totals]), F.col("group") + 1)
+        self.others = counts.select("word", (F.log("count") - total).alias("share"))
+
+
+class Windows:
+    """Turns texts, as lists of words, into numbered words and what stands around each."""
 
-    def of(self, piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def __init__(self, known: list[bytes]) -> None:
+        self.numbers = WordNumbers(known)
+
+    def of(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word numbers on both sides, hidden words, and the number of words per text."""
         reach, lengths, line = max(SIDES), [], [0] * max(SIDES)
-        for text in utf8_texts(piece, "__text"):
-            tokens = text.split()
+        for tokens in texts:
             lengths.append(len(tokens))
-            line.extend(map(self._number, tokens))
+            line.extend(map(self.numbers.__getitem__, tokens))
             line.extend([0] * reach)
         line = np.array(line, dtype=np.int32)
         starts = reach + np.cumsum([0, *[n + reach for n in lengths[:-1]]])
@@ -97,7 +161,11 @@ class Windows:
         return np.stack([line[at + s] for s in SIDES], axis=1), line[at], np.array(lengths)
 
 
-def train(texts: DataFrame, known: list[str], rounds: int) -> np.ndarray:
+def split_texts(piece: pa.RecordBatch) -> list[list[bytes]]:
+    return [text.split() for text in utf8_texts(piece, "__text")]
+
+
+def train(texts: DataFrame, known: list[bytes], rounds: int) -> np.ndarray:
     """Parameters trained on all texts (column ``__text``).
 
     In each round every piece of the corpus takes its own pass of gradient
@@ -112,7 +180,7 @@ def train(texts: DataFrame, known: list[str], rounds: int) -> np.ndarray:
         def fit(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             windows, model, seen = Windows(known), WindowNetwork(n_words).load(start.value), 0
             for piece in pieces(batches, "__text", 1 << 20):
-                around, target, _ = windows.of(piece)
+                around, target, _ = windows.of(split_texts(piece))
                 model.train(around, target)
                 seen += len(target)
             if seen:
@@ -127,33 +195,53 @@ def train(texts: DataFrame, known: list[str], rounds: int) -> np.ndarray:
     return values
 
 
-def score(docs: DataFrame, n_known: int = 112, rounds: int = 1, text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, n_known: int = 240, rounds: int = 2, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood`` and ``per_token`` to every document.
 
-    The log-likelihood is the sum over all words of the log-probability that
-    the model gives the word when it is hidden and two words on either side
-    are seen. The model is trained on all documents; words outside the
-    ``n_known`` most frequent ones are told apart only by a few hashed groups.
+    The log-likelihood is the sum over all words of the log-probability of the
+    word when it is hidden and two words on either side are seen. The model is
+    trained on all documents. It tells the ``n_known`` most frequent words
+    apart and puts all others into a few hashed groups; the probability of such
+    a word is that of its group times the word's share of all words in it.
 
     A text without words, or null, scores 0 with a null mean. Repeated rows
     count as often as they occur. An empty table gives an empty result.
     Existing columns named like the new ones are replaced.
     """
+    spark = docs.sparkSession
     texts = docs.withColumn("__text", F.col(text_col))
-    known = vocabulary(docs, n_known, text_col)
+    folder = new_run_folder(spark, "likelihood")
+    word_counts(texts.select("__text")).write.parquet(f"{folder}/words")
+    shares = Shares(spark.read.parquet(f"{folder}/words"), n_known)
+    known = shares.known
     values = train(texts.select("__text"), known, rounds)
-    shared, ready = docs.sparkSession.sparkContext.broadcast(values), []
+    shared, ready = spark.sparkContext.broadcast((values, shares.frequent)), []
 
     def work(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         if not ready:
-            ready.append((Windows(known), WindowNetwork(len(known) + 1 + RARE).load(shared.value)))
-        windows, model = ready[0]
-        around, target, lengths = windows.of(piece)
-        sums = np.concatenate([[0.0], np.cumsum(model.log_likelihood(around, target))])
+            ready.append((Windows(known), WindowNetwork(len(known) + 1 + RARE).load(shared.value[0]), shared.value[1]))
+        windows, model, frequent = ready[0]
+        texts = split_texts(piece)
+        around, target, lengths = windows.of(texts)
+        tokens = list(chain.from_iterable(texts))
+        share = np.array(list(map(frequent.get, tokens)), dtype=np.float64)
+        other = np.isnan(share)
+        sums = np.concatenate([[0.0], np.cumsum(model.log_likelihood(around, target) + np.where(other, 0.0, share))])
         ends = np.cumsum(lengths)
-        total = sums[ends] - sums[ends - lengths]
-        mean = pa.array(total / np.maximum(lengths, 1), mask=lengths == 0)
-        yield extended(piece, {"n_tokens": pa.array(lengths, pa.int64()), "log_likelihood": pa.array(total), "per_token": mean})
-
-    new = "n_tokens long, log_likelihood double, per_token double"
-    return map_pieces(texts, "__text", work, extended_schema(texts, new)).drop("__text")
+        offsets = np.concatenate([[0], np.cumsum(other)])[np.concatenate([[0], ends])]
+        others = pa.array([tokens[k] for k in np.flatnonzero(other)], pa.binary())
+        yield extended(piece, {
+            "n_tokens": pa.array(lengths, pa.int64()), "log_likelihood": pa.array(sums[ends] - sums[ends - lengths]),
+            "__others": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), others),
+        })
+
+    numbered = texts.drop("per_token").withColumn("__row", F.monotonically_increasing_id())
+    new = "n_tokens long, log_likelihood double, __others array<binary>"
+    map_pieces(numbered, "__text", work, extended_schema(numbered, new)).drop("__text").write.parquet(f"{folder}/scored")
+    scored = spark.read.parquet(f"{folder}/scored")
+    rest = scored.select("__row", F.explode("__others").alias("word")).join(shares.others, "word").groupBy("__row").agg(F.sum("share").alias("__rest"))
+    total = F.col("log_likelihood") + F.coalesce("__rest", F.lit(0.0))
+    return (
+        scored.drop("__others").join(rest, "__row", "left").withColumn("log_likelihood", total)
+        .withColumn("per_token", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))).drop("__row", "__rest")
+    )

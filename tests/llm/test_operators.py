@@ -213,3 +213,17 @@ def test_likelihood_prefers_unseen_texts_in_the_right_order(spark, empty):
     assert scores[1000].per_token > scores[1001].per_token + 1
     assert scores[1002].log_likelihood == 0 and scores[1002].per_token is None and scores[1003].n_tokens == 0
     assert likelihood.score(empty).count() == 0
+
+
+@pytest.mark.parametrize("frequent", [0, 1 << 17])
+def test_likelihood_tells_rare_words_of_one_group_apart(spark, monkeypatch, frequent):
+    monkeypatch.setattr(likelihood, "FREQUENT", frequent)
+    pick = random.Random(5)
+    often, seldom, *_ = [w for w in (f"rare{k}" for k in range(100)) if likelihood.group_of(w.encode()) == 1]
+    plain = [" ".join(f"w{pick.randrange(240)}" for _ in range(400)) for _ in range(60)]
+    texts = [*plain, f"w1 w2 {often} w3 w4", f"w1 w2 {seldom} w3 w4", " ".join([often] * 19)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r for r in likelihood.score(table).collect()}
+    assert len(scores) == len(texts)
+    assert scores[60].log_likelihood - scores[61].log_likelihood == pytest.approx(np.log(20), abs=1e-3)
+    assert scores[60].per_token == pytest.approx(scores[60].log_likelihood / 5)
