@@ -1,4 +1,4 @@
-"""Group documents whose word shingles overlap: an exact Jaccard join that stops at connected groups."""
+"""Group documents whose word shingles overlap and count their links: an exact Jaccard join."""
 
 from __future__ import annotations
 
@@ -122,74 +122,118 @@ def common_candidates(classes: DataFrame) -> DataFrame:
     return keys.withColumn("a", first).filter("a <> id").select("a", F.col("id").alias("b")).distinct()
 
 
-def link_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the number of the first one that a chain of links leads to.
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right.
 
-    One set at a time is compared with all others, through the lists of sets
-    that hold each shingle. That ends as soon as all sets that were never
-    taken up belong to one component: every link between two components would
-    have been seen from one of its ends.
+    Shingles that many sets hold are counted by matrix products, a few thousand
+    at a time; the others through the lists of sets that hold each shingle.
     """
-    n, sizes = len(sets), np.array([len(s) for s in sets])
-    _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(tokens, kind="stable")
-    holders = np.repeat(np.arange(n), sizes)[order]
-    counts = np.bincount(tokens)
-    first, ends = np.cumsum(counts) - counts, np.cumsum(sizes)
-    label, waiting = np.arange(n), np.ones(n, dtype=bool)
-    while True:
-        in_component = np.bincount(label[waiting], minlength=n)
-        if np.count_nonzero(in_component) <= 1:
-            return label
-        one = np.flatnonzero(waiting & (label == np.argmin(np.where(in_component > 0, in_component, n + 1))))[0]
-        mine = tokens[ends[one] - sizes[one] : ends[one]]
-        spans = counts[mine]
-        at = np.repeat(first[mine] - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
-        shared = np.bincount(holders[at], minlength=n)
-        linked = (shared > 0) & (100 * shared >= percent * (sizes + sizes[one] - shared))
-        linked[one] = True
-        joined = np.unique(label[linked])
-        label[np.isin(label, joined)] = joined[0]
-        waiting[one] = False
+    n, m = len(left), len(right)
+    sizes, others = np.array([len(s) for s in left]), np.array([len(s) for s in right])
+    found, tokens = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    a, b = tokens[: sizes.sum()], tokens[sizes.sum() :]
+    rows, columns = np.repeat(np.arange(n), sizes), np.repeat(np.arange(m), others)
+    held = np.bincount(a, minlength=len(found)) * np.bincount(b, minlength=len(found))
+    often = 64 * held >= max(1, n * m)
+    place = np.where(often, np.cumsum(often) - 1, -1)
+    shared = np.zeros((n, m))
+    for start in range(0, int(often.sum()), 4096):
+        def block(of: np.ndarray, holders: np.ndarray, count: int, start: int = start) -> np.ndarray:
+            here = (place[of] >= start) & (place[of] < start + 4096)
+            matrix = np.zeros((count, min(4096, int(often.sum()) - start)), dtype=np.float32)
+            matrix[holders[here], place[of[here]] - start] = 1
+            return matrix
+
+        shared += block(a, rows, n) @ block(b, columns, m).T
+
+    seldom = (held > 0) & ~often
+    if seldom.any():
+        kept = seldom[b]
+        order = np.argsort(b[kept], kind="stable")
+        holders, counts = columns[kept][order], np.bincount(b[kept], minlength=len(found))
+        first, ends = np.cumsum(counts) - counts, np.cumsum(sizes)
+        for one in range(n):
+            mine = a[ends[one] - sizes[one] : ends[one]]
+            mine = mine[seldom[mine]]
+            spans = counts[mine]
+            at = np.repeat(first[mine] - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
+            shared[one] += np.bincount(holders[at], minlength=m)
+    return shared
+
+
+def linked_sets(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each set on the left links with each on the right."""
+    shared = overlaps(left, right)
+    total = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])
+    return (shared > 0) & (100 * shared >= percent * (total - shared))
+
+
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that a chain of links leads to."""
+    label = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        front = np.array([start]) if label[start] < 0 else np.empty(0, dtype=np.int64)
+        while len(front):
+            label[front] = start
+            front = np.flatnonzero(linked[front].any(axis=0) & (label < 0))
+    return label
 
 
 def group_links(texts: DataFrame, groups: DataFrame, width: int, percent: int, most: int = 2000) -> DataFrame:
-    """True links that connect the members of each candidate group (``id``, ``component``).
-
-    A group above ``most`` documents is dealt into parts, and each task sees
-    two of them, so that all pairs meet and no task holds a whole group.
+    """All links among the members of each candidate group (``id``, ``component``), counted.
+
+    Rows have a member ``a``, one ``b`` that a chain of links leads to, and
+    ``links``, how many documents ``a`` links with. A member stands for as many
+    documents as its column ``copies`` says, or for one without that column. A
+    group above ``most`` members is dealt into parts. Each task compares one
+    part with itself or with one other, so that every pair meets exactly once
+    and no task holds a whole group; the ``links`` of a member then add up.
     """
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / most).cast("int").alias("parts"))
     dealt = (
         groups.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-        .withColumn("other", F.explode(F.expr("filter(sequence(0, parts - 1), o -> parts = 1 OR o <> part)")))
-        .select("id", "component", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
+        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+        .select(
+            "id", "component", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"),
+            (F.col("part") > F.col("other")).alias("second"),
+            (F.col("copies") if "copies" in groups.columns else F.lit(1)).cast("long").alias("copies"),
+        )
     )
     hashes = WordHashes()
 
     def work(table: pa.Table) -> pa.Table:
-        ids = table.column("id").to_numpy()
-        order = np.argsort(ids)
-        texts = table.column("__text")
-        label = link_components([shingle_set(texts[int(k)].as_py().encode(), width, hashes) for k in order], percent)
-        a, b = ids[order], ids[order][label]
-        return pa.table({"a": a[a != b], "b": b[a != b]})
+        ids, second = table.column("id").to_numpy(), table.column("second").to_numpy()
+        order = np.lexsort((ids, second))
+        texts, n = table.column("__text"), int((~second).sum())
+        sets = [shingle_set((texts[int(k)].as_py() or "").encode(), width, hashes) for k in order]
+        linked = np.zeros((len(sets), len(sets)), dtype=bool)
+        if table.column("p")[0] == table.column("q")[0]:
+            linked[:] = linked_sets(sets, sets, percent)
+            np.fill_diagonal(linked, False)
+        elif 0 < n < len(sets):
+            linked[:n, n:] = linked_sets(sets[:n], sets[n:], percent)
+            linked[n:, :n] = linked[:n, n:].T
+        copies = table.column("copies").to_numpy()[order].astype(np.float64)
+        links = np.array([copies[row].sum() for row in linked]).astype(np.int64)
+        some = links > 0
+        return pa.table({"a": ids[order][some], "b": ids[order][first_reached(linked)][some], "links": links[some]})
 
     members = texts.withColumnRenamed("__id", "id").join(dealt, "id")
-    return members.select("component", "p", "q", "id", "__text").groupBy("component", "p", "q").applyInArrow(work, "a long, b long")
+    members = members.select("component", "p", "q", "id", "second", "copies", "__text")
+    return members.groupBy("component", "p", "q").applyInArrow(work, "a long, b long, links long")
 
 
 def group_near_copies(
     docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per document: its id, ``n_shingles`` and ``component_id``.
+    """One row per document: its id, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Two documents link when their sets of distinct ``width``-word shingles
     (A-Z lower-cased) overlap by ``percent`` of their union or more. The
-    component is the smallest id that a chain of links reaches. Equal sets
-    become one class first. Classes that share an index key are candidates;
-    groups of candidates are then compared on their full sets. No link is
-    missed, but pairs inside a component are not all listed.
+    component is the smallest id that a chain of links reaches, and ``n_links``
+    counts the other documents that a document links with. Equal sets become
+    one class first. Classes that share an index key are candidates; in groups
+    of candidates all pairs are then compared on their full sets.
 
     A document without words links with nothing. Rows that share an id are one
     document with the first of their texts in order; each row is returned. Rows
@@ -205,21 +249,24 @@ def group_near_copies(
     index = map_pieces(texts, "__text", _index(width, percent, lambda: shared.value), "id long, n long, class binary, single array<long>, pairs array<long>")
     index.write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
-    first = index.groupBy("class").agg(F.min("id").alias("first"))
-    members = index.select("id", "n", "class").join(first, "class").select("id", "n", "first")
+    first = index.groupBy("class").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    members = index.select("id", "n", "class").join(first, "class").select("id", "n", "first", "copies")
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    firsts = members.filter("id = first").select("id").distinct()
-    classes = index.join(firsts, "id").dropDuplicates(["id"]).drop("class")
+    firsts = members.filter("id = first").select("id", "copies").dropDuplicates(["id"])
+    classes = index.join(firsts.select("id"), "id").dropDuplicates(["id"]).drop("class")
     candidates = rare_candidates(classes, percent).unionByName(common_candidates(classes))
     groups = connected_components(candidates)
     possible = mark_possible(texts, groups, "__id", "possible").filter("possible").drop("possible")
-    links = group_links(possible.dropDuplicates(["__id"]), groups, width, percent)
-    components = connected_components(links)
+    group_links(possible.dropDuplicates(["__id"]), groups.join(firsts, "id"), width, percent).write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    counted = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
+    components = connected_components(links).join(counted, "id")
     return members.join(components.withColumnRenamed("id", "first"), "first", "left").select(
         F.when(F.col("id") > -(1 << 63), F.col("id")).alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("component", "first").alias("component_id"),
+        F.when(F.col("n") > 0, F.col("copies") - 1 + F.coalesce("links", F.lit(0))).otherwise(0).alias("n_links"),
     )
 
 

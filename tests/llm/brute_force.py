@@ -41,8 +41,8 @@ def repeats(rows: list[tuple[int, str | None]], width: int) -> list[tuple[int, i
     return sorted(out)
 
 
-def components(rows: list[tuple[int, str | None]], width: int, percent: int) -> list[tuple[int, int, int]]:
-    sets, parent = {}, {}
+def components(rows: list[tuple[int, str | None]], width: int, percent: int) -> list[tuple[int, int, int, int]]:
+    sets, parent, links = {}, {}, Counter()
     for key, text in rows:
         words = WORD.findall(lower_ascii(text))
         sets[key] = {tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
@@ -58,7 +58,8 @@ def components(rows: list[tuple[int, str | None]], width: int, percent: int) ->
             if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
-    return sorted((key, len(s), root(key)) for key, s in sets.items())
+                links.update((a, b))
+    return sorted((key, len(s), root(key), links[key]) for key, s in sets.items())
 
 
 def hits(text: str | None, items: list[tuple[int, str | None]], width: int) -> tuple[int, int, list[int]]:

@@ -130,9 +130,17 @@ def test_near_copies_with_common_shingles_and_parts(spark, docs, rows, empty, mo
     texts = docs.select(F.col("doc_id").alias("__id"), F.col("text").alias("__text")).filter("text is not null")
     links = near_copies.group_links(texts, texts.select(F.col("__id").alias("id"), F.lit(0).alias("component")), 4, 85, most=20)
     linked = {r["id"]: r["component"] for r in near_copies.connected_components(links).collect()}
-    assert {k: linked.get(k, k) for k, _, _ in want} == {k: c for k, _, c in want}
+    assert {k: linked.get(k, k) for k, *_ in want} == {k: c for k, _, c, _ in want}
+    assert {r["a"]: r["n"] for r in links.groupBy("a").agg(F.sum("links").alias("n")).collect()} == {k: n for k, *_, n in want if n}
     assert near_copies.group_near_copies(empty).count() == 0
-    assert near_copies.keep_one_of_each(docs, 4, 85).count() == len({c for _, _, c in want})
+    assert near_copies.keep_one_of_each(docs, 4, 85).count() == len({c for _, _, c, _ in want})
+
+
+def test_shared_shingles_are_counted_for_common_and_rare_ones():
+    pick = np.random.default_rng(6)
+    sets = [np.unique(np.append(pick.integers(0, 9000, 150), pick.integers(9000, 9020, 15))).astype(np.uint64) for _ in range(70)]
+    want = [[len(np.intersect1d(a, b)) for b in sets[30:]] for a in sets[:30]]
+    assert (near_copies.overlaps(sets[:30], sets[30:]) == want).all()
 
 
 def test_mix_meets_its_targets(docs, empty):
