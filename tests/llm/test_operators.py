@@ -165,11 +165,11 @@ def test_quotas_go_to_the_highest_quotients(spark):
 
 
 def test_archive_round_trip(spark, tmp_path):
-    pages = [(5, "http://a", "<p>é</p>"), (3, "http://b\r\nWARC-Type: x", "<p>é</p>"), (8, None, None), (9, "u", ""), (4, "u", "other")]
+    pages = [(5, "http://a", "<p>é</p>"), (3, "http://b\r\nWARC-Type: x", "<p>é</p>"), (8, None, None), (9, "u", ""), (4, "u", "other"), (None, "u", "no id")]
     archive = warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archive"))
-    assert spark.read.parquet(archive.payloads).count() == 3
+    assert spark.read.parquet(archive.payloads).count() == 4
     got = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in warc.record_summary(spark, archive).collect()}
-    assert got == {5: (9, "revisit", 3), 3: (9, "response", None), 8: (0, "response", None), 9: (0, "revisit", 8), 4: (5, "response", None)}
+    assert got == {5: (9, "revisit", 3), 3: (9, "response", None), 8: (0, "response", None), 9: (0, "revisit", 8), 4: (5, "response", None), None: (5, "response", None)}
     records = {bytes(r.record) for r in warc.read_records(spark, archive).collect()}
     assert any(r.endswith("Content-Length: 9\r\n\r\n<p>é</p>\r\n\r\n".encode()) for r in records)
     assert spark.range(1).select(warc.base32(F.sha1(F.lit("")))).first()[0] == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
