@@ -18,7 +18,7 @@ from starmart.operators import approx, basket, breakdowns, customers, hierarchy,
 from starmart.plans import etl, loading, serving_sql
 from starmart.session import new_run_folder, shared_root
 from starmart.sources import dump, star_store
-from starmart.sources.raw import available_tables, read_source
+from starmart.sources.raw import available_tables, read_source, readable_tables
 
 
 def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -323,7 +323,7 @@ def _source(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def dq_expected_tables(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_tables(spark, available_tables(spark, root))
+    return quality.check_tables(spark, readable_tables(spark, root, SOURCE_TABLES))
 
 
 def dq_row_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +43,16 @@ def available_tables(spark: SparkSession, root: str) -> list[str]:
             continue
         names.append(name[: -len(".parquet")] if name.endswith(".parquet") else name)
     return sorted(names)
+
+
+def readable_tables(spark: SparkSession, root: str, tables: tuple[str, ...]) -> list[str]:
+    """Those of the named tables (any case) directly under ``root`` whose schema Spark can open."""
+    def opens(path: str) -> bool:
+        try:
+            return bool(spark.read.parquet(path).columns)
+        except (PySparkException, Py4JJavaError):
+            return False
+
+    wanted, base = {t.lower() for t in tables}, root.rstrip("/")
+    found = [name for name in available_tables(spark, root) if name.lower() in wanted]
+    return [name for name in found if opens(f"{base}/{name}.parquet") or opens(f"{base}/{name}")]

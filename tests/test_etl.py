@@ -100,3 +100,11 @@ def test_fact_rows_equal_distinct_valid_lines(spark, odd):
     rejected = star.quarantine_from_classified(classified)
     assert fact.count() + rejected.count() == src["orderdetails"].distinct().count()
     assert dt.date(2003, 1, 1) <= dt.datetime.strptime(str(fact.agg(F.min("order_date_key")).first()[0]), "%Y%m%d").date()
+
+
+def test_a_table_that_cannot_be_opened_is_not_present(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "Offices.parquet"))
+    (tmp_path / "products.parquet").write_bytes(b"made up for the test: no Parquet file")
+    (tmp_path / "payments.parquet").mkdir()
+    found = queries.dq_expected_tables(spark, str(tmp_path)).filter("passed").collect()
+    assert [r["table_name"] for r in found] == ["offices"]
