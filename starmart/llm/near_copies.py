@@ -271,8 +271,13 @@ def group_near_copies(
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The document with the smallest id of every group of near copies, once."""
-    groups = group_near_copies(docs, width, percent, id_col, text_col)
-    own = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
-    first = groups.filter(own == F.col("component_id")).select(F.col("component_id").alias("__id")).distinct()
-    return docs.withColumn("__id", own).join(first, "__id", "left_semi").dropDuplicates(["__id"]).drop("__id")
+    """The document with the smallest id of every group of near copies, once.
+
+    Rows are told apart by id and text. Different texts that share an id, or
+    have none, are therefore only dropped as near copies. A null id comes first.
+    """
+    rows = docs.withColumn("__row", F.xxhash64(F.col(id_col), F.lit("|"), F.col(text_col)))
+    groups = group_near_copies(rows, width, percent, "__row", text_col).select("__row", "component_id").distinct()
+    own = F.struct(F.col(id_col).alias("id"), F.col("__row").alias("first"))
+    least = rows.select("__row", own.alias("own")).join(groups, "__row").groupBy("component_id").agg(F.min("own").alias("own"))
+    return rows.join(least.select(F.col("own.first").alias("__row")), "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")

@@ -136,6 +136,14 @@ def test_near_copies_with_common_shingles_and_parts(spark, docs, rows, empty, mo
     assert near_copies.keep_one_of_each(docs, 4, 85).count() == len({c for _, _, c, _ in want})
 
 
+def test_only_near_copies_are_dropped(spark):
+    base = " ".join(f"w{k}" for k in range(100))
+    rows = [(9, base), (4, base + " end"), (4, "another text"), (4, "another text"), (None, "no id"), (None, "none here either"), (7, "no id")]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[1], rows[2], rows[4], rows[5]}
+    assert kept.count() == 4
+
+
 def test_shared_shingles_are_counted_for_common_and_rare_ones():
     pick = np.random.default_rng(6)
     sets = [np.unique(np.append(pick.integers(0, 9000, 150), pick.integers(9000, 9020, 15))).astype(np.uint64) for _ in range(70)]
