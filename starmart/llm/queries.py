@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontaminate, likelihood, mixing, near_copies, quality, repeats, secret_scan, sharding, warc
+from starmart.llm import (
+    decontaminate, divergence, likelihood, mixing, near_copies, quality, repeats, secret_scan, sharding, simhash, vector_codes, warc,
+)
 from starmart.session import new_run_folder
 
 
@@ -81,3 +83,23 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """How well a language model trained on all documents predicts each document's words from both sides."""
     return likelihood.score(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def vector_compression(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings as codes of eight bytes, with the error of each vector and of its label."""
+    found = vector_codes.compress(_table(spark, root, "embeddings"))
+    errors = found.codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    codes = found.codes.join(errors.withColumnRenamed("label", "of"), F.col("label").eqNullSafe(F.col("of")))
+    return codes.select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(found.digest()).alias("codebooks_sha256")
+    )
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the word use of each source is from the others of its language, and the words it overuses."""
+    return divergence.audit_sources(_table(spark, root, "documents").select("text", "lang", "source"))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group of those that differ in three bits or fewer."""
+    return simhash.group_near_copies(_table(spark, root, "documents").select("doc_id", "text"))
