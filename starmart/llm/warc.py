@@ -79,12 +79,8 @@ def write_archive(pages: DataFrame, folder: str, captured: str = "1970-01-01T00:
     )
     rows.drop("html").join(first, "digest").select("page_id", "digest", header.alias("header")).write.parquet(archive.headers)
 
-    owners = first.withColumnRenamed("digest", "owned")
-    (
-        rows.select("page_id", "digest", "html").join(owners, (F.col("digest") == F.col("owned")) & F.col("page_id").eqNullSafe(F.col("first_id")))
-        .dropDuplicates(["digest"]).select("digest", F.encode("html", "UTF-8").alias("payload"))
-        .write.parquet(archive.payloads)
-    )
+    payloads = rows.select("digest", "html").dropDuplicates(["digest"])
+    payloads.select("digest", F.encode("html", "UTF-8").alias("payload")).write.parquet(archive.payloads)
     return archive
 
 
