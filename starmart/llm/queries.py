@@ -82,7 +82,7 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """How well a language model trained on all documents predicts each document's words from both sides."""
-    return likelihood.score(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+    return likelihood.score(_table(spark, root, "documents").select("doc_id", "text"))
 
 
 def vector_compression(spark: SparkSession, root: str) -> DataFrame:

@@ -231,6 +231,44 @@ def test_likelihood_prefers_unseen_texts_in_the_right_order(spark, empty):
     assert likelihood.score(empty).count() == 0
 
 
+def test_word_probabilities_follow_the_model_word_by_word():
+    size, pick = likelihood.CLASS_SIZE, np.random.default_rng(1)
+    model = likelihood.WindowNetwork(3)
+    model.load(pick.normal(0, 0.5, len(model.parameters())))
+    embeddings, sides, classes, within = [v.astype(np.float64) for v in model.values]
+    words = pick.integers(1, 3 * size + 1, 40)
+    line = np.concatenate([[0, 0], words[:25], [0, 0], words[25:], [0, 0]])
+    got = model.log_likelihood(line, at_once=7)
+    for k in np.flatnonzero(line):
+        hidden = np.append(np.tanh(sum(w * embeddings[line[k + s]] for s, w in zip(likelihood.SIDES, sides))), 1)
+        first = np.exp(hidden @ classes[0])
+        chances = np.concatenate([p * (e := np.exp(hidden @ w)) / e.sum() for p, w in zip(first / first.sum(), within)])
+        assert chances.sum() == pytest.approx(1)
+        assert got[k] == pytest.approx(np.log(chances[line[k] - 1]), abs=1e-3)
+    assert not got[line == 0].any()
+
+
+def test_scores_add_up_over_tasks_and_pieces(spark, rows):
+    table = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    counts = brute_force.Counter(w for _, text, *_ in rows for w in brute_force.WORD.findall(text or ""))
+    found = {r.doc_id: r for r in likelihood.score(table.repartition(4), n_known=0, rounds=0).collect()}
+    for key, text, *_ in rows:
+        words = brute_force.WORD.findall(text or "")
+        groups = brute_force.Counter()
+        for word, n in counts.items():
+            groups[likelihood.group_of(word.encode())] += n
+        want = sum(np.log(counts[w] / groups[likelihood.group_of(w.encode())] / likelihood.CLASS_SIZE) for w in words)
+        assert found[key].n_tokens == len(words)
+        assert found[key].log_likelihood == pytest.approx(want, rel=1e-4)
+
+
+def test_only_whole_ranges_of_frequent_words_are_collected(spark):
+    counts = spark.createDataFrame([(f"w{k}".encode(), 0, max(1, 1000 >> k // 3)) for k in range(60)], "word binary, `group` int, count long")
+    top = likelihood.most_frequent(counts, 20)
+    assert [r["count"] for r in top] == [max(1, 1000 >> k // 3) for k in range(18)]
+    assert likelihood.most_frequent(counts.filter("count = 1"), 20) == []
+
+
 @pytest.mark.parametrize("frequent", [0, 1 << 17])
 def test_likelihood_tells_rare_words_of_one_group_apart(spark, monkeypatch, frequent):
     monkeypatch.setattr(likelihood, "FREQUENT", frequent)
@@ -239,7 +277,7 @@ def test_likelihood_tells_rare_words_of_one_group_apart(spark, monkeypatch, freq
     plain = [" ".join(f"w{pick.randrange(240)}" for _ in range(400)) for _ in range(60)]
     texts = [*plain, f"w1 w2 {often} w3 w4", f"w1 w2 {seldom} w3 w4", " ".join([often] * 19)]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    scores = {r.doc_id: r for r in likelihood.score(table).collect()}
+    scores = {r.doc_id: r for r in likelihood.score(table, n_known=240).collect()}
     assert len(scores) == len(texts)
     assert scores[60].log_likelihood - scores[61].log_likelihood == pytest.approx(np.log(20), abs=1e-3)
     assert scores[60].per_token == pytest.approx(scores[60].log_likelihood / 5)
