@@ -52,7 +52,7 @@ class WindowNetwork:
 
     def _hidden(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The embeddings of a stretch of text, and the hidden layer of each word but the outer ones; its last unit is 1."""
-        seen, n = self.values[0][line], len(line) - 2 * REACH
+        seen, n = self.values[0].take(line, axis=0), len(line) - 2 * REACH
         hidden = np.ones((n, seen.shape[1] + 1), dtype=np.float32)
         hidden[:, :-1] = np.tanh(sum(weights * seen[REACH + side : REACH + side + n] for side, weights in zip(SIDES, self.values[1])))
         return seen, hidden
@@ -65,7 +65,7 @@ class WindowNetwork:
         ends = np.cumsum(np.bincount(classes))
         for k in np.flatnonzero(np.diff(ends, prepend=0)):
             rows = order[ends[k - 1] if k else 0 : ends[k]]
-            yield rows, hidden[rows] @ self.values[3][k], places[rows], 3, int(k)
+            yield rows, hidden.take(rows, axis=0) @ self.values[3][k], places[rows], 3, int(k)
 
     def log_likelihood(self, line: np.ndarray, at_once: int = 8192) -> np.ndarray:
         """The log-probability of every word of a line that starts and ends outside a text; 0 between texts."""
@@ -76,7 +76,7 @@ class WindowNetwork:
             hidden, found = self._hidden(part)[1][own - REACH], np.zeros(len(own))
             for rows, logits, answers, *_ in self._choices(hidden, part[own]):
                 right = logits[np.arange(len(answers)), answers]
-                found[rows] += right - np.log(np.exp(logits, out=logits).sum(axis=1))
+                found[rows] += right - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], dtype=np.float32))
             total[start - REACH + own] = found
         return total
 
@@ -97,7 +97,7 @@ class WindowNetwork:
             known, back = hidden[own], np.zeros((len(own), hidden.shape[1]), dtype=np.float32)
             for rows, error, answers, which, k in self._choices(known, part[REACH + own]):
                 np.exp(error, out=error)
-                error *= 1 / error.sum(axis=1, keepdims=True)
+                error *= (1 / (error @ np.ones(error.shape[1], dtype=np.float32)))[:, None]
                 error[np.arange(len(answers)), answers] -= 1
                 back[rows] += error @ self.values[which][k].T
                 self._step(which, k, known[rows].T @ error, rate)
@@ -108,11 +108,11 @@ class WindowNetwork:
             for k, side in enumerate(SIDES):
                 here = slice(REACH + side, REACH + side + n)
                 spread[here] += weights[k] * inner
-                self._step(1, k, (seen[here] * inner).sum(axis=0), rate)
+                self._step(1, k, np.einsum("ij,ij->j", seen[here], inner), rate)
             order = np.argsort(part.astype(np.int16) if len(self.values[0]) < 1 << 15 else part, kind="stable")
             numbers = part[order]
             starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-            self._step(0, numbers[starts], np.add.reduceat(spread[order], starts, axis=0), rate)
+            self._step(0, numbers[starts], np.add.reduceat(spread.take(order, axis=0), starts, axis=0), rate)
             for outputs in self.values[2:]:
                 np.clip(outputs, -LARGEST, LARGEST, out=outputs)
 
