@@ -1,5 +1,8 @@
 """Cast raw text columns to their declared types, counting the values that do not cast.
 
+``conform`` keeps every row and blanks what does not cast. ``load_extract``
+rejects rounding too, and sets rows with a failure aside as they came.
+
 Text extracts (CSV, JDBC with every column as text, a dump's literals) hold
 numbers and dates as strings. ``conform`` casts each column with
 ``try_cast``, so a bad value becomes NULL instead of failing the job, and an
@@ -9,11 +12,13 @@ read, without a second pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 
 from starmart.contracts import schema_of
+from starmart.functions.columns import strip
+from starmart.operators.quality import REPORT_SCHEMA
 
 
 def conform(raw: DataFrame, table: str) -> tuple[DataFrame, Observation]:
@@ -36,3 +41,55 @@ def conform(raw: DataFrame, table: str) -> tuple[DataFrame, Observation]:
     observation = Observation(f"cast_failures_{table}")
     observed = raw.observe(observation, *(failures or [F.count(F.lit(1)).alias("rows")]))
     return observed.select(*typed), observation
+
+
+def failed_casts(spark: SparkSession, counts: dict[str, dict[str, int]]) -> DataFrame:
+    """A report row for each table and column, with the number of values that did not cast."""
+    rows = [("failed_casts", table, column, n, "error", n == 0) for table, found in counts.items() for column, n in found.items()]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def write_conformed(raw: DataFrame, table: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``raw`` with its declared types under ``folder``; returns the written rows and the report of failed casts."""
+    typed, observation = conform(raw, table)
+    typed.write.parquet(f"{folder}/{table}")
+    return raw.sparkSession.read.parquet(f"{folder}/{table}"), failed_casts(raw.sparkSession, {table: observation.get})
+
+
+def exact_cast(text: Column, kind: DataType) -> Column:
+    """A text as a number or date, or NULL unless the type holds exactly the value that is written.
+
+    Surrounding white space is ignored. Numbers are plain decimals whose digits
+    beyond the type's scale are zeros; dates are written yyyy-MM-dd.
+    """
+    value = strip(text)
+    if isinstance(kind, DateType):
+        return F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), value.try_cast(kind))
+    scale = kind.scale if isinstance(kind, DecimalType) else 0
+    fits = value.rlike(rf"^[+-]?([0-9]+(\.[0-9]{{0,{scale}}}0*)?|\.[0-9]{{1,{max(scale, 1)}}}0*)$")
+    return F.when(fits, value.try_cast(DecimalType(38, scale)).try_cast(kind))
+
+
+def load_extract(spark: SparkSession, raw: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Load text extracts as typed tables and report, per column that isn't text, how many values do not cast.
+
+    Rows without a failure are written to ``folder/<table>``. The others are set
+    aside in ``folder/<table>_rejected`` as they came, with the names of the
+    failing columns in ``failed_columns``. Failures are counted while the typed
+    rows are written, and the extract is read again only if there are any.
+    """
+    counts = {}
+    for table, rows in raw.items():
+        fields = schema_of(table).fields
+        typed = {f.name: exact_cast(F.col(f"`{f.name}`"), f.dataType) for f in fields if not isinstance(f.dataType, StringType)}
+        fails = {name: F.col(f"`{name}`").isNotNull() & value.isNull() for name, value in typed.items()}
+        failed = F.array_compact(F.array(*[F.when(is_failed, F.lit(name)) for name, is_failed in fails.items()]))
+        checked = rows.withColumn("failed_columns", failed)
+        count = Observation()
+        counted = checked.observe(count, *[F.count_if(F.array_contains("failed_columns", name)).alias(name) for name in typed])
+        good = counted.where(F.size("failed_columns") == 0)
+        good.select(*[typed.get(f.name, F.col(f"`{f.name}`")).alias(f.name) for f in fields]).write.parquet(f"{folder}/{table}")
+        counts[table] = count.get
+        rejected = checked if any(counts[table].values()) else checked.limit(0)
+        rejected.where(F.size("failed_columns") > 0).write.parquet(f"{folder}/{table}_rejected")
+    return failed_casts(spark, counts)

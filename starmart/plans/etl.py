@@ -260,11 +260,11 @@ def load_increment(
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     appended, rejected = Observation("appended"), Observation("rejected")
     try:
-        new_rows = _not_in(star.fact_from_classified(classified), existing, FACT_COLUMNS)
+        new_rows = rows_not_in(star.fact_from_classified(classified), existing, FACT_COLUMNS)
         new_rows.observe(appended, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(fact_path)
         refused = star.quarantine_from_classified(classified).observe(rejected, F.count(F.lit(1)).alias("n"))
         seen = star_store.read_or_empty(spark, quarantine_path, refused.schema).select(*star.LINE_COLUMNS)
-        _not_in(refused, seen, star.LINE_COLUMNS).write.mode("append").parquet(quarantine_path)
+        rows_not_in(refused, seen, star.LINE_COLUMNS).write.mode("append").parquet(quarantine_path)
     finally:
         classified.unpersist()
     return spark.read.parquet(fact_path).agg(
@@ -277,7 +277,7 @@ def load_increment(
     )
 
 
-def _not_in(rows: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
+def rows_not_in(rows: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
     """Rows that ``known`` does not hold with the same values, where NULL equals NULL."""
     same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in columns]
     return rows.alias("new").join(known.alias("known"), same, "left_anti")

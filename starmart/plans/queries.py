@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from starmart.contracts import SOURCE_TABLES, STAR_TABLES
 from starmart.functions.columns import to_total
-from starmart.operators import approx, basket, breakdowns, customers, hierarchy, learn, line_changes, orders, profile, quality, serving, star
-from starmart.plans import etl, loading, serving_sql
+from starmart.operators import (
+    approx, basket, breakdowns, customers, hierarchy, learn, line_changes, orders, profile, quality, receivables, serving, star,
+)
+from starmart.plans import etl, late_data, loading, serving_sql
 from starmart.session import new_run_folder, shared_root
-from starmart.sources import dump, star_store
+from starmart.sources import dump, star_store, table_set
 from starmart.sources.raw import available_tables, read_source, readable_tables
 
 
@@ -176,6 +178,14 @@ def credit_limit_exposure(spark: SparkSession, root: str) -> DataFrame:
     return customers.credit_limit_exposure(customer_balance(spark, root), src["customers"])
 
 
+def order_payment_matching(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.order_payment_matching(fact_orders(spark, root), read_source(spark, root)["payments"])
+
+
+def payment_aging(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.payment_aging(customer_balance(spark, root), read_source(spark, root)["payments"], dt.date(2005, 12, 31))
+
+
 def customer_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
     shared_root(spark)
     return customers.customer_rfm_segments(_star(spark, root)["fact_orders"], dt.date(2006, 1, 1))
@@ -463,6 +473,23 @@ def dump_ingest_payments(spark: SparkSession, root: str) -> DataFrame:
     return dump.read_dump(read_source(spark, root, ("dump_lines",))["dump_lines"], "payments")
 
 
+def dump_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write customers and payments as dump text and read both back from it."""
+    src = read_source(spark, root, ("customers", "payments"))
+    text = dump.write_dump(spark, src, new_run_folder(spark, "dump"))
+    parts = [dump.read_dump(text, table).withColumn("table_name", F.lit(table)) for table in src]
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    return both.select("table_name", *[c for c in both.columns if c != "table_name"])
+
+
+def archive_branch_load(spark: SparkSession, root: str) -> DataFrame:
+    """Store customers and payments as live tables, add the archived branch to both, and total the payments."""
+    src, live = read_source(spark, root, ("customers", "payments", "dump_lines")), new_run_folder(spark, "live")
+    late_data.store_live_tables(spark, live, src["customers"], src["payments"])
+    late_data.load_branch(spark, live, src["dump_lines"])
+    return late_data.customer_payments(table_set.read_table(spark, live, "customers"), table_set.read_table(spark, live, "payments"))
+
+
 # --- data quality on the written star ---------------------------------------
 
 

@@ -227,6 +227,41 @@ FROM (SELECT DISTINCT customerNumber AS customer_id FROM customers) c
 LEFT JOIN cs ON cs.customer_id = c.customer_id LEFT JOIN paid p ON p.customer_id = c.customer_id""",
 )
 
+_PAYMENTS_BY_DAY = f"""po AS (
+  SELECT DISTINCT customerNumber AS customer_id, paymentDate AS day,
+    sum(amount) OVER (PARTITION BY customerNumber ORDER BY paymentDate) AS up_to
+  FROM ({PAYMENT_CHECK_DEDUP_SQL})
+)"""
+
+ORDER_PAYMENT_MATCHING_SQL = with_star_and(
+    _PAID + ",\n" + _PAYMENTS_BY_DAY,
+    """SELECT order_id, customer_id, order_date, order_value, due, paid, order_value - paid AS open_amount,
+  CASE WHEN order_value - paid <= 0 THEN (SELECT min(day) FROM po WHERE po.customer_id = d.customer_id AND po.up_to >= d.due) END AS settled_on
+FROM (
+  SELECT o.*, least(greatest(coalesce(p.paid, 0) - (due - order_value), 0), order_value) AS paid
+  FROM (
+    SELECT order_id, customer_id, full_date AS order_date, sum(sales_amount) AS order_value,
+      sum(sum(sales_amount)) OVER (PARTITION BY customer_id ORDER BY full_date, order_id) AS due
+    FROM fact GROUP BY order_id, customer_id, full_date
+  ) o LEFT JOIN paid p ON p.customer_id = o.customer_id
+) d""",
+)
+
+PAYMENT_AGING_SQL = with_star_and(
+    _CUST_STATS + ",\n" + _PAID,
+    f"""SELECT customer_id, balance, last_payment_date, days_since,
+  CASE WHEN days_since IS NULL THEN 'never' WHEN days_since <= 30 THEN '0-30' WHEN days_since <= 60 THEN '31-60'
+       WHEN days_since <= 90 THEN '61-90' ELSE 'over 90' END AS bucket
+FROM (
+  SELECT c.customer_id, coalesce(cs.total_sales, 0) - coalesce(p.paid, 0) AS balance, l.last_payment_date,
+    CASE WHEN l.last_payment_date > DATE '2005-12-31' THEN 0 ELSE date_diff('day', l.last_payment_date, DATE '2005-12-31') END AS days_since
+  FROM (SELECT DISTINCT customerNumber AS customer_id FROM customers) c
+  LEFT JOIN cs ON cs.customer_id = c.customer_id LEFT JOIN paid p ON p.customer_id = c.customer_id
+  LEFT JOIN (SELECT customerNumber AS customer_id, max(paymentDate) AS last_payment_date FROM ({PAYMENT_CHECK_DEDUP_SQL})
+             WHERE amount > 0 GROUP BY customerNumber) l ON l.customer_id = c.customer_id
+) WHERE balance > 0""",
+)
+
 CREDIT_LIMIT_EXPOSURE_SQL = with_star_and(
     _CUST_STATS + ",\n" + _PAID,
     """SELECT * FROM (
@@ -651,3 +686,20 @@ STAR_BY_YEAR_SQL = with_star(
     """SELECT CAST(year(full_date) AS INTEGER) AS order_year, count(*) AS row_count, sum(sales_amount) AS total_sales, true AS same_as_flat
 FROM fact GROUP BY 1"""
 )
+
+
+# --- rejected order lines -------------------------------------------------------
+
+
+def lines_with_reason(headers: str = "orderheaders", products: str = "products") -> str:
+    """Distinct order lines with the first reason to reject them, NULL for valid ones, given the tables to look parents up in."""
+    return f"""SELECT l.*, CASE
+    WHEN l.orderNumber NOT IN (SELECT orderNumber FROM {headers}) THEN 'missing_order'
+    WHEN l.orderNumber NOT IN (SELECT orderNumber FROM {headers} WHERE customerNumber IN (SELECT customerNumber FROM customers)) THEN 'missing_customer'
+    WHEN l.productCode NOT IN (SELECT productCode FROM {products}) THEN 'missing_product'
+    WHEN l.quantityOrdered IS NULL OR l.quantityOrdered <= 0 THEN 'bad_quantity'
+    WHEN l.priceEach IS NULL THEN 'missing_price' END AS reason
+  FROM (SELECT DISTINCT orderNumber, productCode, quantityOrdered, priceEach, orderLineNumber FROM orderdetails) l"""
+
+
+ORDER_LINE_QUARANTINE_SQL = f"SELECT * FROM ({lines_with_reason()}) WHERE reason IS NOT NULL"

@@ -17,13 +17,17 @@ never brings text to the driver:
 
 A layout the job does not know (a header whose tuples are not the lines
 right after it, a tuple outside any statement, a value count that differs
-from the column list) fails the job with a message.
+from the column list, another statement that loads rows) fails the job with a
+message.
+
+``write_dump`` renders tables as such text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starmart.contracts import schema_of
 
@@ -35,7 +39,7 @@ class DumpFormatError(ValueError):
 # Statement header: insert into `table`(`col`, ...) values
 HEADER = r"(?i)^\s*insert\s+into\s+`?(\w+)`?\s*\(([^)]*)\)\s*values\s*$"
 # Start of any statement that carries rows; one that is no HEADER has an unknown layout.
-STATEMENT = r"(?i)^\s*(insert|replace)\b"
+STATEMENT = r"(?i)^\s*(insert|replace|load\s+(data|xml))\b"
 # One literal: a quoted string with backslash escapes, bare NULL, or a number.
 LITERAL = r"'(?:[^'\\]++|\\[\s\S])*+'|NULL|-?[0-9]+(?:\.[0-9]+)?"
 # A whole tuple line: (v, v, ...) followed by ',' or by ';' on the last line.
@@ -84,9 +88,9 @@ def read_dump(lines: DataFrame, table: str) -> DataFrame:
     """The rows of every ``INSERT`` into ``table`` in a dump given as ``(line_no, line)``.
 
     Columns and types follow the table's contract; the statement's column
-    list decides which value goes where. Raises ``DumpFormatError`` on an
-    unknown layout or a tuple that does not parse, and a cast error on a
-    value that does not fit its type.
+    list decides which value goes where, and a column that it leaves out is
+    NULL. Raises ``DumpFormatError`` on an unknown layout or a tuple that does
+    not parse, and a cast error on a value that does not fit its type.
     """
     unknown = lines.where(F.col("line").rlike(STATEMENT) & ~F.col("line").rlike(HEADER)).select("line_no").limit(5).collect()
     if unknown:
@@ -113,18 +117,18 @@ def read_dump(lines: DataFrame, table: str) -> DataFrame:
         F.rtrim("line").endswith(";").alias("last"),
         values.alias("values"),
     )
-    _fail_on_bad_layout(checked)
+    _fail_on_bad_layout(checked, headers.where(F.col("table") == table.lower()))
     rows = checked.select(
         *[
-            _unescape(F.element_at("values", F.array_position("columns", f.name).cast("int"))).cast(f.dataType).alias(f.name)
+            _unescape(F.get("values", F.array_position("columns", f.name).cast("int") - 1)).cast(f.dataType).alias(f.name)
             for f in fields
         ]
     )
     return rows
 
 
-def _fail_on_bad_layout(checked: DataFrame) -> None:
-    """Raise when a tuple line does not parse, sits outside a statement, or a statement is not contiguous."""
+def _fail_on_bad_layout(checked: DataFrame, headers: DataFrame) -> None:
+    """Raise when a tuple line does not parse or sits outside a statement, or a statement has gaps or no tuples."""
     per_statement = checked.groupBy("statement_no").agg(
         F.count(F.lit(1)).alias("tuples"),
         F.max("line_no").alias("last_line"),
@@ -133,13 +137,60 @@ def _fail_on_bad_layout(checked: DataFrame) -> None:
         F.count_if(F.size("values") != F.size("columns")).alias("bad_width"),
         F.count_if(F.col("outside")).alias("outside"),
     )
+    per_statement = per_statement.join(headers.select("statement_no"), "statement_no", "full")
     problems = per_statement.where(
         (F.col("bad_tuples") > 0)
         | (F.col("bad_width") > 0)
         | (F.col("outside") > 0)
+        | F.col("tuples").isNull()
         | F.col("end_line").isNull()
         | (F.col("end_line") != F.col("last_line"))
         | (F.col("tuples") != F.col("last_line") - F.col("statement_no"))
     ).limit(5).collect()
     if problems:
         raise DumpFormatError(f"dump text does not parse near statements: {[r.asDict() for r in problems]}")
+
+
+def _literal(name: str, is_number: bool) -> Column:
+    """A value as the dump holds it: bare numbers and NULL, all else quoted with backslash escapes."""
+    text = F.col(f"`{name}`").cast("string")
+    if not is_number:
+        for plain, code in [("\\", "\\"), ("'", "'"), ('"', '"'), *((char, code) for code, char in ESCAPES.items())]:
+            text = F.replace(text, F.lit(plain), F.lit(f"\\{code}"))
+        text = F.concat(F.lit("'"), text, F.lit("'"))
+    return F.coalesce(text, F.lit("NULL"))
+
+
+def write_dump(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write tables as dump text, ``(line_no, line)`` rows under ``folder``, and return that text.
+
+    Each table is one statement, a header with its columns and then a tuple per
+    row. Tuples are rendered and stored first, which fixes the part each stands
+    in and its place there. Line numbers then follow from the number of rows in
+    the parts before, so no task sees a whole table and none is sorted.
+    """
+    start, text = 1, []
+    for table, rows in tables.items():
+        fields = schema_of(table).fields
+        values = F.concat_ws(",", *[_literal(f.name, isinstance(f.dataType, IntegralType)) for f in fields])
+        place = F.monotonically_increasing_id()
+        stored = f"{folder}/tuples/{table}"
+        rows.select(values.alias("values"), F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("place")).write.parquet(stored)
+        tuples = spark.read.parquet(stored)
+        sizes = tuples.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+        before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        total = tuples.count()
+        if not total:
+            continue
+        number = F.col("before") + F.col("place") + 1
+        end = F.when(number == total, ");").otherwise("),")
+        body = tuples.join(sizes.select("part", before.alias("before")), "part")
+        text.append(body.select((number + start).alias("line_no"), F.concat(F.lit("("), "values", end).alias("line")))
+        columns = ",".join(f"`{f.name}`" for f in fields)
+        text.append(spark.createDataFrame([(start, f"insert into `{table}`({columns}) values")], "line_no bigint, line string"))
+        start += total + 1
+    lines = spark.createDataFrame([], "line_no bigint, line string")
+    for part in text:
+        lines = lines.unionByName(part)
+    lines.write.parquet(f"{folder}/lines")
+    return spark.read.parquet(f"{folder}/lines")
