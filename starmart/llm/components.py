@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import new_run_folder
@@ -17,7 +17,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph. Every round is written to the shared folder.
     """
     spark = edges.sparkSession
-    smallest = F.min("b").over(Window.partitionBy("a"))
+
+    def with_least(pairs: DataFrame) -> DataFrame:
+        """Each id's smallest neighbour, found before rows move and joined, so that an id with very many can be split over tasks."""
+        return pairs.join(pairs.groupBy("a").agg(F.min("b").alias("least")), "a")
 
     def stored(table: DataFrame) -> DataFrame:
         folder = new_run_folder(spark, "components")
@@ -26,11 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def larger(star: DataFrame) -> DataFrame:
         both = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.withColumn("least", F.least("a", smallest)).filter("b > a")
+        least = with_least(both).withColumn("least", F.least("a", "least")).filter("b > a")
         return least.select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a <> b").distinct()
 
     def smaller(star: DataFrame) -> DataFrame:
-        least = star.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).withColumn("least", smallest)
+        least = with_least(star.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
         own = least.select("a", F.col("least").alias("b"))
         return own.unionByName(least.select(F.col("b").alias("a"), F.col("least").alias("b"))).filter("a <> b").distinct()
 

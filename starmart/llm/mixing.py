@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.text import n_words
+from starmart.llm.text import n_words, other_columns
 from starmart.session import new_run_folder
 
 
@@ -137,7 +137,7 @@ def mix_sources(
         .withColumn("__rest", F.col("__quota") - F.col("__whole") * F.col("source_size"))
         .withColumn("__from", F.coalesce(F.floor(F.pmod(F.xxhash64(F.lit(seed), F.col("__source")), F.col("source_size")) / block) * block, F.lit(0)))
         .withColumn("taken", (F.col("__whole") * F.col("size") + once + wrapped).cast("long"))
-        .select(*[c for c in docs.columns if c not in new], *new)
+        .select(*other_columns(docs, new), *new)
     )
 
 

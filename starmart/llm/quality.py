@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.text import SPACE, let, words
+from starmart.llm.text import SPACE, let, other_columns, words
 from starmart.session import new_run_folder
 
 SYMBOLS = r"[#*$%&|<>]+"
@@ -180,5 +180,5 @@ def judge(
     odd = (F.col("word_chars") >= least_chars) & (F.col("class_distance") > most_class_distance)
     odd |= (F.col("n_words") >= least_words) & (F.col("word_distance") > most_word_distance)
     return judged.withColumn("base_failed", few).withColumn("kept", ~few & ~F.coalesce(odd, F.lit(False))).select(
-        *[c for c in docs.columns if c not in new], *new
+        *other_columns(docs, new), *new
     )

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import let
+from starmart.llm.text import let, other_columns, running_sums
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,8 @@ RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # To the end line, where one follows; the lines between may hold a few hyphens, as in names of ciphers.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-[^-]++){0,8}+-----END [A-Z ]*PRIVATE KEY-----)?"),
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{15,}"),
@@ -125,24 +126,18 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
     def lengths(parts: Column) -> Column:
         return F.transform(parts, F.length)
 
-    def step(so_far: Column, k: Column, m: Column) -> Column:
-        start = so_far["at"] + F.get(m["gaps"], k)
-        end = start + F.get(m["matches"], k)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        spans = F.when(F.get(m["values"], k) >= rule.shortest, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def located(m: Column) -> Column:
+        ends = running_sums(F.transform(m["matches"], lambda length, k: F.get(m["gaps"], k) + length))
+        spans = F.transform(ends, lambda end, k: F.struct(
+            (end - F.get(m["matches"], k)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind")
+        ))
+        return F.filter(spans, lambda _, k: F.get(m["values"], k) >= rule.shortest) if rule.shortest else spans
 
-    found = F.struct(
+    spans = let(F.struct(
         lengths(F.split(text, rule.pattern)).alias("gaps"),
         lengths(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))).alias("matches"),
         lengths(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))).alias("values"),
-    )
-    spans = let(found, lambda m: F.aggregate(
-        F.sequence(F.lit(0), F.size(m["matches"]) - 1),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda so_far, k: step(so_far, k, m),
-        lambda so_far: so_far["spans"],
-    ))
+    ), located)
     return F.when(F.rlike(text, F.lit(rule.pattern)), spans).otherwise(none)
 
 
@@ -172,7 +167,7 @@ def find_secrets(
     return (
         docs.join(found, F.col(id_col).eqNullSafe(F.col("__id")), "left")
         .withColumn("secrets", F.sort_array(F.concat(*per_rule)))
-        .select(*[c for c in docs.columns if c != "secrets"], "secrets")
+        .select(*other_columns(docs, ["secrets"]), "secrets")
     )
 
 

@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.text import other_columns
+
 
 def _reach(ends: np.ndarray, start: int, capacity: int) -> int:
     """The end of the longest run of groups from ``start`` that fits into ``capacity``."""
@@ -85,6 +87,7 @@ def assign_shards(
     their own. An empty table gives an empty result. Existing columns named
     like the new ones are replaced.
     """
+    new = ["size", "shard", "slot"]
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.withColumns({
         "size": F.octet_length(text).cast("long") + 8,
@@ -110,5 +113,5 @@ def assign_shards(
         placed.withColumn("__row", F.row_number().over(in_lane))
         .join(F.broadcast(lanes), ["shard", "__lane"])
         .withColumn("slot", F.col("__first") + F.col("__row") - 1)
-        .select(*[c for c in docs.columns if c not in ("size", "shard", "slot")], "size", "shard", "slot")
+        .select(*other_columns(docs, new), *new)
     )

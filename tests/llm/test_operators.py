@@ -1,6 +1,7 @@
 """Operators on small made-up texts, against plain Python versions and exact round trips."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -93,6 +94,27 @@ def test_secrets(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_many_secrets_of_one_text(spark):
+    # Made-up keys, far more than one block of running sums holds, and a made-up private key with its end line.
+    pick = random.Random(9)
+    text = " ".join(pick.choice(["é", "0af" * 9, "pässword=abcdefg", "token: x", "token: y1234567"]) for _ in range(9000))
+    key = "-----BEGIN EC PRIVATE KEY-----\nDEK-Info: AES-128-CBC,00\n\nQUJD\n-----END EC PRIVATE KEY-----"
+    found = secret_scan.find_secrets(spark.createDataFrame([(1, text), (2, f"a {key} b")], "doc_id long, text string"))
+    spans = {r.doc_id: [(s.start, s.end, s.kind) for s in r.secrets] for r in found.collect()}
+    rules = {r.kind: r for r in secret_scan.RULES}
+    want = [(m.start(), m.end(), k) for k in ("assign", "hex") for m in re.finditer(rules[k].pattern, text) if len(m[rules[k].group]) >= rules[k].shortest]
+    assert spans[1] == sorted(want)
+    assert spans[2] == [(2, 2 + len(key), "private_key")]
+
+
+def test_columns_that_clash_in_another_case_are_replaced(spark, tmp_path):
+    table = spark.createDataFrame([(1, "a b", "en", "s", 9)], "doc_id long, text string, lang string, source string, x int")
+    for name, work in {"Kept": quality.judge, "Shard": sharding.assign_shards, "Secrets": secret_scan.find_secrets, "Taken": mixing.mix_sources}.items():
+        result = work(table.withColumnRenamed("x", name))
+        result.write.parquet(str(tmp_path / name))
+        assert name not in result.columns and name.lower() in result.columns
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("ab?cde") == [frozenset({"abc", "acd"}), frozenset({"bcd", "cde"})]
     assert secret_scan.trigram_query("[0-9a-f]{24,}") == []
