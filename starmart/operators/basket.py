@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.star import join_products
+from starmart.operators.star import join_split
 
 
 def baskets(fact: DataFrame, products: DataFrame) -> DataFrame:
     """One ``(order_id, item)`` row per distinct product name in each order."""
     items = products.select("product_id", F.col("product_name").alias("item"))
     lines = fact.select("order_id", "product_id")
-    return join_products(lines, items, "product_id", "order_id").select("order_id", "item").distinct()
+    return join_split(lines, items, "product_id", "order_id").select("order_id", "item").distinct()
 
 
 def product_pairs(fact: DataFrame, products: DataFrame, min_support: float = 0.01) -> DataFrame:

@@ -4,13 +4,15 @@ Every function is lazy and declarative, so Catalyst prunes columns down to
 the Parquet scans and chooses broadcast or sort-merge joins from sizes it
 knows. Order lines, the largest input, are shuffled once by ``orderNumber``:
 the duplicate removal and the join to the order headers share that
-partitioning. Lines meet products by product and part (``join_products``), so
-a best seller's lines never gather in one task, and every aggregation combines
+partitioning. Lines meet products, and orders their customer, by key and part
+(``join_split``), so those of a best seller never gather in one task, and every aggregation combines
 map-side before it shuffles.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ LINE_COLUMNS = ["orderNumber", "productCode", "quantityOrdered", "priceEach", "o
 # Reasons an order line is kept out of the fact, in the order they are tested.
 REJECT_REASONS = ("missing_order", "missing_customer", "missing_product", "bad_quantity", "missing_price")
 
-#: Tasks that share the lines of one product when they are joined to the product list.
-PRODUCT_PARTS = 16
+#: Tasks that share the rows of one product or customer when they are joined to it.
+PARENT_PARTS = 16
 
 CUSTOMER_TEXT = ["customerName", "contactFirstName", "contactLastName", "city", "country"]
 
@@ -127,17 +129,28 @@ def dim_dates(orderheaders: DataFrame) -> DataFrame:
     return dates.select(date_key("full_date").alias("date_key"), "full_date", *date_parts("full_date"))
 
 
-def join_products(lines: DataFrame, products: DataFrame, code: str, order: str, how: str = "inner") -> DataFrame:
-    """Join order lines to products by the column ``code``, with each product's lines split by order.
+def join_split(rows: DataFrame, parents: DataFrame, key: str, order: str, how: str = "inner") -> DataFrame:
+    """Join orders or their lines to parents by ``key``, with the rows of one parent split by order.
+
+    Every parent is repeated once per part. When the parents are too many to
+    broadcast, the rows of a best seller or a large customer are shuffled to
+    ``PARENT_PARTS`` tasks instead of one, and no later step can mistake that
+    layout for one by the key alone.
+    """
+    part = F.pmod(F.xxhash64(order), F.lit(PARENT_PARTS)).cast("int")
+    repeated = parents.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PARENT_PARTS - 1))))
+    return rows.withColumn("__part", part).join(repeated, [key, "__part"], how).drop("__part")
+
+
+def only_orders(src: dict[str, DataFrame], start: dt.date, end: dt.date) -> dict[str, DataFrame]:
+    """The tables with only the orders dated from ``start`` to ``end``, both included, and their lines.
 
-    Every product is repeated once per part. When the product list is too
-    large to broadcast, the lines of one product are shuffled to
-    ``PRODUCT_PARTS`` tasks instead of one, and no later step can mistake that
-    layout for one by product alone.
+    The dates reach the scan of the headers. Lines are reduced to these orders
+    before anything else happens to them; where the table is large, Spark does
+    so with a Bloom filter inside its scan, before lines are shuffled.
     """
-    part = F.pmod(F.xxhash64(order), F.lit(PRODUCT_PARTS)).cast("int")
-    repeated = products.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1))))
-    return lines.withColumn("__part", part).join(repeated, [code, "__part"], how).drop("__part")
+    headers = src["orderheaders"].where(F.col("orderDate").between(F.lit(start), F.lit(end)))
+    return src | {"orderheaders": headers, "orderdetails": src["orderdetails"].join(headers.select("orderNumber"), "orderNumber", "left_semi")}
 
 
 def classify_lines(orderdetails: DataFrame, orderheaders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -145,7 +158,7 @@ def classify_lines(orderdetails: DataFrame, orderheaders: DataFrame, customers:
 
     Lines are shuffled by ``orderNumber`` once; the duplicate removal and the
     join to the headers both reuse that partitioning. Headers meet customers
-    before they meet lines, so a hot customer skews the smaller join.
+    before they meet lines, and a large customer's orders do so in several tasks.
     """
     lines = orderdetails.select(*LINE_COLUMNS).repartition("orderNumber").dropDuplicates()
     cust = unique_customers(customers).select(
@@ -153,18 +166,14 @@ def classify_lines(orderdetails: DataFrame, orderheaders: DataFrame, customers:
         country_key("country").alias("country_key"),
         F.lit(True).alias("has_customer"),
     )
-    orders = (
-        unique_orders(orderheaders)
-        .select("orderNumber", F.col("customerNumber").alias("cust_no"), "orderDate")
-        .join(cust, "cust_no", "left")
-        .select(
-            "orderNumber",
-            F.col("cust_no").alias("customer_id"),
-            date_key("orderDate").alias("order_date_key"),
-            "country_key",
-            "has_customer",
-            F.lit(True).alias("has_order"),
-        )
+    headers = unique_orders(orderheaders).select("orderNumber", F.col("customerNumber").alias("cust_no"), "orderDate")
+    orders = join_split(headers, cust, "cust_no", "orderNumber", "left").select(
+        "orderNumber",
+        F.col("cust_no").alias("customer_id"),
+        date_key("orderDate").alias("order_date_key"),
+        "country_key",
+        "has_customer",
+        F.lit(True).alias("has_order"),
     )
     prods = products.select("productCode").distinct().withColumn("has_product", F.lit(True))
     reason = (
@@ -175,7 +184,7 @@ def classify_lines(orderdetails: DataFrame, orderheaders: DataFrame, customers:
         .when(F.col("priceEach").isNull(), REJECT_REASONS[4])
     )
     with_orders = lines.join(orders, "orderNumber", "left")
-    return join_products(with_orders, prods, "productCode", "orderNumber", "left").withColumn("reason", reason)
+    return join_split(with_orders, prods, "productCode", "orderNumber", "left").withColumn("reason", reason)
 
 
 def fact_from_classified(classified: DataFrame) -> DataFrame:
@@ -225,7 +234,7 @@ def star_join(star: dict[str, DataFrame]) -> DataFrame:
     """Fact rows joined to product, country and date dimensions: the analysis-ready sales lines."""
     names = star["dim_products"].select("product_id", "product_name", "product_line")
     return (
-        join_products(star["fact_orders"], names, "product_id", "order_id")
+        join_split(star["fact_orders"], names, "product_id", "order_id")
         .join(star["dim_countries"], "country_key")
         .join(star["dim_dates"].select(F.col("date_key").alias("order_date_key"), "full_date"), "order_date_key")
         .select(

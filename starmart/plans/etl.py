@@ -7,15 +7,17 @@ a handful of rows per rule. Nothing but report rows reaches the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.contracts import DIMENSION_KEYS, STAR_TABLES
-from starmart.functions.columns import TOTAL
+from starmart.functions.columns import TOTAL, date_key
 from starmart.operators import quality, star
 from starmart.sources import star_store
 
@@ -185,18 +187,20 @@ def reprocess(spark: SparkSession, src: dict[str, DataFrame], root: str, years:
     Rebuilt years are replaced with dynamic partition overwrite, so Spark
     rewrites only the chosen ``order_year`` folders; a chosen year with no
     rows left is cleared with a static-partition overwrite. Dimensions are
-    rewritten whole. Running it twice with the same inputs gives the same star.
+    rewritten whole. Only orders of these years, and their lines, are read and
+    joined again. Running it twice with the same inputs gives the same star.
     Returns ``(order_year, row_count, total_sales)`` of the fact after the run.
     """
     years = sorted({int(y) for y in years})
     built = star.build_star(src)
+    parts = [star.build_star(star.only_orders(src, dt.date(y, 1, 1), dt.date(y, 12, 31)))["fact_orders"] for y in years]
     fact_path = f"{root}/fact_orders"
     table = f"`{database}`.`fact_orders_years`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(f"{database}.fact_orders_years", path=fact_path, source="parquet")
     spark.catalog.recoverPartitions(f"{database}.fact_orders_years")
-    fresh = star_store.with_order_year(built["fact_orders"]).where(F.col(star_store.YEAR_COLUMN).isin(years))
+    fresh = star_store.with_order_year(reduce(DataFrame.unionByName, parts))
     columns = spark.table(table).columns
     present = {r[0] for r in fresh.select(star_store.YEAR_COLUMN).distinct().collect()}
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -247,12 +251,15 @@ def load_increment(
     parents, and lines already loaded) and failures are logged. Lines that
     meet the fact's conditions and are not yet in the fact (same values in
     all eight columns) are appended; rejected lines are appended to the
-    quarantine unless already there. Returns one row: the fact's rows and
+    quarantine unless already there. Of the fact, only files with dates of the
+    batch's orders are read to find them. Returns one row: the fact's rows and
     total sales after the load, lines appended by this run, and distinct
     batch lines rejected.
     """
     orders = batch.select(F.col("orderNumber").alias("order_id")).distinct()
-    existing = spark.read.parquet(fact_path).select(*FACT_COLUMNS).join(orders, "order_id", "left_semi")
+    dated = src["orderheaders"].join(orders, F.col("orderNumber") == F.col("order_id"), "left_semi")
+    first, last = dated.agg(F.min(date_key("orderDate")), F.max(date_key("orderDate"))).first()
+    existing = spark.read.parquet(fact_path).select(*FACT_COLUMNS).where(F.col("order_date_key").between(first, last)).join(orders, "order_id", "left_semi")
     loaded_keys = existing.select(F.col("order_id").alias("orderNumber"), F.col("product_id").alias("productCode"))
     report = quality.check_increment(batch, loaded_keys, src["orderheaders"], src["products"])
     quality.exit_code(report)

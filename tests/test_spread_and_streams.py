@@ -1,6 +1,7 @@
 """Layouts that split hot products and years, event streams, the forecast, and delivery and return reports."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,11 +46,20 @@ def test_matches_reference_sql(spark, odd, query, sql):
 def test_lines_of_one_product_are_shared_by_tasks(spark, settings):
     settings(autoBroadcastJoinThreshold="-1", adaptive__autoBroadcastJoinThreshold="-1", adaptive__coalescePartitions__enabled="false")
     lines = spark.range(400).select(F.col("id").alias("order_id"), F.lit("P").alias("product_id"))
-    joined = star.join_products(lines, spark.createDataFrame([("P", "Car")], "product_id string, name string"), "product_id", "order_id")
+    joined = star.join_split(lines, spark.createDataFrame([("P", "Car")], "product_id string, name string"), "product_id", "order_id")
     assert joined.count() == 400
     assert joined.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_orders_of_one_customer_are_shared_by_tasks(spark, settings):
+    settings(autoBroadcastJoinThreshold="-1", adaptive__autoBroadcastJoinThreshold="-1", adaptive__coalescePartitions__enabled="false")
+    orders = spark.range(400).select(F.col("id").alias("orderNumber"), F.lit(7).cast("long").alias("customerNumber"), F.lit(dt.date(2004, 1, 1)).alias("orderDate"))
+    lines = orders.select("orderNumber", F.lit("P").alias("productCode"), F.lit(1).alias("quantityOrdered"), F.lit(1).alias("priceEach"), F.lit(1).alias("orderLineNumber"))
+    customers = spark.createDataFrame([(7, "Norway")], "customerNumber long, country string")
+    plan = star.classify_lines(lines, orders, customers, lines.select("productCode"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(cust_no#\d+L, __part#\d+", plan) and not re.search(r"hashpartitioning\(cust_no#\d+L, \d+\)", plan)
+
+
 def test_a_year_is_written_by_several_tasks(spark, settings):
     settings(adaptive__advisoryPartitionSizeInBytes="2k")
     rows = spark.range(20000).select((20040101 + F.col("id") % 28).cast("int").alias("order_date_key"), F.col("id").alias("order_id"))
