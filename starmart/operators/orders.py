@@ -91,6 +91,53 @@ def status_changes_by_day(orderheaders: DataFrame, order_changes: DataFrame) ->
     return changed.groupBy("day", "from_status", "to_status").agg(F.count(F.lit(1)).alias("orders"))
 
 
+def _month(day: str) -> F.Column:
+    return F.trunc(F.to_date(day), "month")
+
+
+def month_end_status(orderheaders: DataFrame, order_changes: DataFrame) -> DataFrame:
+    """Orders per status at every month end: as known that day, and as known today.
+
+    Late events make the two differ. An order only adds a row where its status
+    changes from one month end to the next, and running totals of these changes
+    give the counts, so orders are never repeated for every month.
+    """
+    orders = unique_orders(orderheaders).select("orderNumber", _month("orderDate").alias("ordered"), "status")
+    last_month = orders.agg(F.max("ordered")).first()[0]
+    # The order header's status counts as known from the start; events follow by time, then id.
+    header = F.struct(F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("bigint").alias("change_id"), "status")
+    first = orders.select("orderNumber", F.col("ordered").alias("now_from"), F.col("ordered").alias("then_from"), header.alias("state"))
+    event = F.struct(F.col("changed_at").cast("timestamp").alias("changed_at"), F.col("change_id").cast("bigint").alias("change_id"), "status")
+    events = order_changes.join(orders.select("orderNumber", "ordered"), "orderNumber").select(
+        "orderNumber", F.greatest(_month("changed_at"), "ordered").alias("now_from"),
+        F.greatest(_month("changed_at"), _month("received_at"), "ordered").alias("then_from"), event.alias("state"),
+    )
+    views = F.explode(F.array(
+        F.struct(F.lit("then").alias("view"), F.col("then_from").alias("month")), F.struct(F.lit("now").alias("view"), F.col("now_from").alias("month")),
+    ))
+    states = first.unionByName(events).select("orderNumber", "state", views.alias("v")).groupBy("orderNumber", "v.view", "v.month").agg(F.max("state").alias("state"))
+
+    so_far = Window.partitionBy("orderNumber", "view").orderBy("month")
+    moves = states.where(F.col("month") <= F.lit(last_month)).select(
+        "view", "month",
+        canonical_status(F.max("state").over(so_far.rowsBetween(Window.unboundedPreceding, 0))["status"]).alias("to"),
+        canonical_status(F.max("state").over(so_far.rowsBetween(Window.unboundedPreceding, -1))["status"]).alias("from"),
+    ).where(~F.col("to").eqNullSafe(F.col("from")))
+    steps = F.explode(F.array(F.struct(F.col("to").alias("status"), F.lit(1).alias("n")), F.struct(F.col("from").alias("status"), F.lit(-1).alias("n"))))
+    changes = moves.select("view", "month", steps.alias("s")).where("s.status IS NOT NULL").groupBy("month", "s.status").agg(
+        F.sum(F.when(F.col("view") == "then", F.col("s.n")).otherwise(0)).alias("then"), F.sum(F.when(F.col("view") == "now", F.col("s.n")).otherwise(0)).alias("now")
+    )
+    by_month = Window.partitionBy("status").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(last_month))
+    totals = changes.select(
+        "status", F.sum("then").over(by_month).alias("known_then"), F.sum("now").over(by_month).alias("known_now"),
+        F.sequence("month", until, F.expr("INTERVAL 1 MONTH")).alias("months"),
+    )
+    return totals.where("known_then > 0 OR known_now > 0").select(F.explode("months").alias("month"), "status", "known_then", "known_now").select(
+        F.last_day("month").alias("month_end"), "status", "known_then", "known_now"
+    )
+
+
 def publish_merged(spark, merged: DataFrame, path: str) -> DataFrame:
     """Write the merged orders to ``path``, replacing what is there, and read them back.
 

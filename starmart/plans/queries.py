@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.contracts import SOURCE_TABLES, STAR_TABLES
 from starmart.functions.columns import to_total
 from starmart.operators import (
-    approx, basket, breakdowns, customers, hierarchy, learn, line_changes, orders, profile, quality, receivables, serving, star,
+    approx, basket, breakdowns, customers, hierarchy, learn, line_changes, orders, profile, quality, receivables, serving, star, stock,
 )
 from starmart.plans import etl, late_data, loading, serving_sql
 from starmart.session import new_run_folder, shared_root
@@ -232,6 +232,17 @@ def order_line_fulfilment(spark: SparkSession, root: str) -> DataFrame:
     return line_changes.fulfilment(fact, changes)
 
 
+def stock_allocation(spark: SparkSession, root: str) -> DataFrame:
+    changes = spark.read.parquet(f"{root}/line_changes.parquet")
+    demand = stock.open_demand(fact_orders(spark, root), _merged(spark, root), changes)
+    return stock.allocate(demand, read_source(spark, root, ("products",))["products"])
+
+
+def month_end_order_status(spark: SparkSession, root: str) -> DataFrame:
+    src = read_source(spark, root, ("orderheaders", "order_changes"))
+    return orders.month_end_status(src["orderheaders"], src["order_changes"])
+
+
 def product_returns(spark: SparkSession, root: str) -> DataFrame:
     return line_changes.product_returns(fact_orders(spark, root), spark.read.parquet(f"{root}/line_changes.parquet"))
 

@@ -682,6 +682,36 @@ LEFT JOIN (
 ) r ON r.productCode = f.product_id""",
 )
 
+STOCK_ALLOCATION_SQL = with_star_and(
+    f"{_MOVES}, mo AS ({ORDER_STATUS_MERGE_SQL}),"
+    """w AS (
+  SELECT f.order_id, f.product_id, f.full_date, f.n - coalesce(m.n, 0) AS wanted
+  FROM (SELECT order_id, product_id, full_date, sum(quantity_ordered) AS n FROM fact GROUP BY 1, 2, 3) f
+  LEFT JOIN (SELECT orderNumber, productCode, sum(quantity) AS n FROM mv WHERE kind = 'shipped' GROUP BY 1, 2) m
+    ON m.orderNumber = f.order_id AND m.productCode = f.product_id
+  WHERE f.order_id IN (SELECT orderNumber FROM mo WHERE status = 'In Process')
+), given AS (
+  SELECT w.*, greatest(0, least(wanted, greatest(p.quantityInStock, 0) + wanted
+    - sum(wanted) OVER (PARTITION BY product_id ORDER BY full_date, order_id))) AS allocated
+  FROM w JOIN products p ON p.productCode = w.product_id WHERE wanted > 0
+)""",
+    """SELECT order_id, product_id, full_date AS order_date, wanted, allocated, wanted - allocated AS short,
+  max(wanted - allocated) OVER (PARTITION BY order_id) = 0 AS order_complete FROM given""",
+)
+
+MONTH_END_ORDER_STATUS_SQL = f"""WITH h AS (SELECT DISTINCT orderNumber, orderDate, status FROM orderheaders),
+m AS (SELECT last_day(CAST(unnest(months) AS DATE)) AS month_end FROM (
+  SELECT generate_series(CAST(date_trunc('month', min(orderDate)) AS TIMESTAMP), CAST(max(orderDate) AS TIMESTAMP), INTERVAL 1 MONTH) AS months FROM h
+)), s AS (
+  SELECT m.month_end, h.orderNumber, h.status AS first_status,
+    max_by(e.status, (e.changed_at, e.change_id)) FILTER (e.changed_at < m.month_end + INTERVAL 1 DAY) AS now_status,
+    max_by(e.status, (e.changed_at, e.change_id)) FILTER (greatest(e.changed_at, e.received_at) < m.month_end + INTERVAL 1 DAY) AS then_status
+  FROM m JOIN h ON h.orderDate <= m.month_end LEFT JOIN order_changes e ON e.orderNumber = h.orderNumber GROUP BY 1, 2, 3
+), named AS (
+  SELECT month_end, {canonical_status('coalesce(then_status, first_status)')} AS status, 1 AS a, 0 AS b FROM s
+  UNION ALL SELECT month_end, {canonical_status('coalesce(now_status, first_status)')}, 0, 1 FROM s
+) SELECT month_end, status, sum(a) AS known_then, sum(b) AS known_now FROM named GROUP BY 1, 2"""
+
 STAR_BY_YEAR_SQL = with_star(
     """SELECT CAST(year(full_date) AS INTEGER) AS order_year, count(*) AS row_count, sum(sales_amount) AS total_sales, true AS same_as_flat
 FROM fact GROUP BY 1"""
