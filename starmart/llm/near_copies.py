@@ -18,6 +18,8 @@ from starmart.session import new_run_folder
 COMMON_FROM = 32
 #: Bits that tell common from rare shingles: eight megabytes, whatever the size of the corpus.
 COMMON_BITS = 1 << 26
+#: Tasks that share the holders of one pair of common shingles.
+HOLDER_PARTS = 16
 
 
 def shingle_set(text: bytes, width: int, hashes: WordHashes) -> np.ndarray:
@@ -116,10 +118,16 @@ def rare_candidates(classes: DataFrame, percent: int) -> DataFrame:
 
 
 def common_candidates(classes: DataFrame) -> DataFrame:
-    """Each document with the first one that shares a pair of common shingles."""
-    keys = classes.select("id", F.explode("pairs").alias("key"))
-    first = F.min("id").over(Window.partitionBy("key"))
-    return keys.withColumn("a", first).filter("a <> id").select("a", F.col("id").alias("b")).distinct()
+    """Pairs that connect all documents with the same pair of common shingles.
+
+    The holders of a pair are dealt into parts, so that those of a very common
+    one are spread over several tasks. Each is linked to the first of its part,
+    and the first of each part to the first of all.
+    """
+    keys = classes.select("id", F.explode("pairs").alias("key")).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(HOLDER_PARTS)))
+    in_part = keys.withColumn("a", F.min("id").over(Window.partitionBy("key", "part")))
+    firsts = in_part.filter("a = id").select("key", "id").withColumn("a", F.min("id").over(Window.partitionBy("key")))
+    return in_part.select("a", "id").unionByName(firsts.select("a", "id")).filter("a <> id").select("a", F.col("id").alias("b")).distinct()
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
