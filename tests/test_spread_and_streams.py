@@ -60,6 +60,23 @@ def test_orders_of_one_customer_are_shared_by_tasks(spark, settings):
     assert re.search(r"hashpartitioning\(cust_no#\d+L, __part#\d+", plan) and not re.search(r"hashpartitioning\(cust_no#\d+L, \d+\)", plan)
 
 
+def test_parents_are_never_repeated_in_a_broadcast(spark, settings):
+    """Few parents are broadcast once each; more of them are repeated, but then both sides are shuffled."""
+    lines = spark.range(400).select(F.col("id").alias("order_id"), (F.col("id") % 50).alias("product_id"))
+    products = spark.range(50).select(F.col("id").alias("product_id"), F.lit("Car").alias("name"))
+
+    def joined_plan():
+        joined = star.join_split(lines, products, "product_id", "order_id")
+        assert joined.count() == 400
+        return joined._jdf.queryExecution().executedPlan().toString()
+
+    plan = joined_plan()
+    assert "BroadcastHashJoin" in plan and "explode" not in plan
+    settings(autoBroadcastJoinThreshold="100", adaptive__autoBroadcastJoinThreshold="10m")
+    plan = joined_plan()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan and "explode" in plan
+
+
 def test_a_year_is_written_by_several_tasks(spark, settings):
     settings(adaptive__advisoryPartitionSizeInBytes="2k")
     rows = spark.range(20000).select((20040101 + F.col("id") % 28).cast("int").alias("order_date_key"), F.col("id").alias("order_id"))
