@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 
 from starmart.contracts import schema_of
-from starmart.functions.columns import strip
+from starmart.functions.columns import SPACE
 from starmart.operators.quality import REPORT_SCHEMA
 
 
@@ -60,14 +60,18 @@ def exact_cast(text: Column, kind: DataType) -> Column:
     """A text as a number or date, or NULL unless the type holds exactly the value that is written.
 
     Surrounding white space is ignored. Numbers are plain decimals whose digits
-    beyond the type's scale are zeros; dates are written yyyy-MM-dd.
+    beyond the type's scale are zeros; dates are written yyyy-MM-dd. A text that
+    is just how Spark writes its value, as most are, needs no regular expression.
     """
-    value = strip(text)
+    plain = text.try_cast(kind)
+    as_written = plain.cast("string") == text
+    value = F.btrim(text, F.lit(SPACE))
     if isinstance(kind, DateType):
-        return F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), value.try_cast(kind))
+        matched = F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), value.try_cast(kind))
+        return F.when(as_written & (F.length(text) == 10), plain).otherwise(matched)
     scale = kind.scale if isinstance(kind, DecimalType) else 0
     fits = value.rlike(rf"^[+-]?([0-9]+(\.[0-9]{{0,{scale}}}0*)?|\.[0-9]{{1,{max(scale, 1)}}}0*)$")
-    return F.when(fits, value.try_cast(DecimalType(38, scale)).try_cast(kind))
+    return F.when(as_written, plain).otherwise(F.when(fits, value.try_cast(DecimalType(38, scale)).try_cast(kind)))
 
 
 def load_extract(spark: SparkSession, raw: dict[str, DataFrame], folder: str) -> DataFrame:
@@ -81,15 +85,16 @@ def load_extract(spark: SparkSession, raw: dict[str, DataFrame], folder: str) ->
     counts = {}
     for table, rows in raw.items():
         fields = schema_of(table).fields
-        typed = {f.name: exact_cast(F.col(f"`{f.name}`"), f.dataType) for f in fields if not isinstance(f.dataType, StringType)}
-        fails = {name: F.col(f"`{name}`").isNotNull() & value.isNull() for name, value in typed.items()}
+        typed = {f.name: f"typed_{f.name}" for f in fields if not isinstance(f.dataType, StringType)}
+        values = [exact_cast(F.col(f"`{f.name}`"), f.dataType).alias(typed[f.name]) for f in fields if f.name in typed]
+        fails = {name: F.col(f"`{name}`").isNotNull() & F.col(f"`{value}`").isNull() for name, value in typed.items()}
         failed = F.array_compact(F.array(*[F.when(is_failed, F.lit(name)) for name, is_failed in fails.items()]))
-        checked = rows.withColumn("failed_columns", failed)
+        checked = rows.select("*", *values).withColumn("failed_columns", failed)
         count = Observation()
-        counted = checked.observe(count, *[F.count_if(F.array_contains("failed_columns", name)).alias(name) for name in typed])
+        counted = checked.observe(count, *[F.count_if(is_failed).alias(name) for name, is_failed in fails.items()])
         good = counted.where(F.size("failed_columns") == 0)
-        good.select(*[typed.get(f.name, F.col(f"`{f.name}`")).alias(f.name) for f in fields]).write.parquet(f"{folder}/{table}")
+        good.select(*[F.col(f"`{typed.get(f.name, f.name)}`").alias(f.name) for f in fields]).write.parquet(f"{folder}/{table}")
         counts[table] = count.get
         rejected = checked if any(counts[table].values()) else checked.limit(0)
-        rejected.where(F.size("failed_columns") > 0).write.parquet(f"{folder}/{table}_rejected")
+        rejected.where(F.size("failed_columns") > 0).drop(*typed.values()).write.parquet(f"{folder}/{table}_rejected")
     return failed_casts(spark, counts)
