@@ -108,3 +108,19 @@ def test_a_table_that_cannot_be_opened_is_not_present(spark, tmp_path):
     (tmp_path / "payments.parquet").mkdir()
     found = queries.dq_expected_tables(spark, str(tmp_path)).filter("passed").collect()
     assert [r["table_name"] for r in found] == ["offices"]
+
+
+def test_a_batch_is_computed_once_for_all_its_checks(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def seen(code):
+        calls.add(1)
+        return code
+
+    lines = spark.range(20).select(F.col("id").alias("orderNumber"), F.lit("P").alias("productCode"), F.lit(1).alias("quantityOrdered"), F.lit(2).alias("priceEach"))
+    batch = lines.withColumn("productCode", F.udf(seen, "string").asNondeterministic()("productCode"))
+    report = quality.check_increment(batch, lines.where("orderNumber < 5"), lines.where("orderNumber < 15"), lines.select("productCode"))
+    assert {r["subject"]: r["observed"] for r in report.collect()} == {
+        "quantity_positive": 0, "price_positive": 0, "orderNumber": 5, "productCode": 0, "orderNumber,productCode": 5,
+    }
+    assert calls.value == 20
