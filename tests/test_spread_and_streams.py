@@ -77,6 +77,21 @@ def test_parents_are_never_repeated_in_a_broadcast(spark, settings):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan and "explode" in plan
 
 
+def test_customers_that_pack_well_are_not_broadcast(spark, settings):
+    """Written to files, 200,000 customers of one country seem to be small; in memory they take many times that room."""
+    folder = new_run_folder(spark, "packed-customers-test")
+    spark.range(200_000).select(F.col("id").alias("customerNumber"), F.lit("Norway").alias("country")).write.parquet(folder)
+    customers = spark.read.parquet(folder)
+    settings(autoBroadcastJoinThreshold="4m", adaptive__autoBroadcastJoinThreshold="-1")
+    assert star.fits_every_task(customers)
+    orders = spark.range(400).select(F.col("id").alias("orderNumber"), F.col("id").alias("customerNumber"), F.lit(dt.date(2004, 1, 1)).alias("orderDate"))
+    lines = orders.select("orderNumber", F.lit("P").alias("productCode"), F.lit(1).alias("quantityOrdered"), F.lit(1).alias("priceEach"), F.lit(1).alias("orderLineNumber"))
+    classified = star.classify_lines(lines, orders, customers, lines.select("productCode"))
+    assert classified.where("reason IS NULL").count() == 400
+    plan = classified._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[cust_no#\d+L, __part#\d+", plan)
+
+
 def test_a_year_is_written_by_several_tasks(spark, settings):
     settings(adaptive__advisoryPartitionSizeInBytes="2k")
     rows = spark.range(20000).select((20040101 + F.col("id") % 28).cast("int").alias("order_date_key"), F.col("id").alias("order_id"))
