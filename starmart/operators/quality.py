@@ -25,6 +25,7 @@ from starmart.contracts import (
     schema_of,
     text_limits,
 )
+from starmart.operators.star import by_room
 from starmart.session import new_run_folder
 
 log = logging.getLogger(__name__)
@@ -222,7 +223,10 @@ def check_outputs(spark: SparkSession, root: str, expected: tuple[str, ...] = ST
 
 
 def check_fact_keys(star: dict[str, DataFrame]) -> DataFrame:
-    """The fact has rows, and each of its dimension keys is non-NULL and resolves."""
+    """The fact has rows, and each of its dimension keys is non-NULL and resolves.
+
+    Rows are counted per key before they meet the dimension, so both sides have a row per key.
+    """
     fact = star["fact_orders"]
     rows = fact.agg(F.count(F.lit(1)).alias("observed")).select(
         F.lit("fact_rows").alias("check"),
@@ -235,9 +239,9 @@ def check_fact_keys(star: dict[str, DataFrame]) -> DataFrame:
     parts = [rows]
     for dim, (dim_key, fact_key) in DIMENSION_KEYS.items():
         keys = star[dim].select(F.col(dim_key).alias("k")).distinct()
-        f = fact.select(F.col(fact_key).alias("k"))
-        unresolved = f.join(keys, "k", "left_anti")  # NULL keys never match, so they count
-        parts.append(_report(unresolved.agg(F.count(F.lit(1)).alias(fact_key)), "fact_key", "fact_orders"))
+        used = fact.groupBy(F.col(fact_key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        unresolved = used.join(by_room(keys), "k", "left_anti")  # NULL keys never match, so they count
+        parts.append(_report(unresolved.agg(F.coalesce(F.sum("n"), F.lit(0)).alias(fact_key)), "fact_key", "fact_orders"))
     return _union(parts)
 
 

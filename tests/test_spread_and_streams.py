@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import learn, star
+from starmart.operators import learn, quality, star
 from starmart.plans import queries as q
 from starmart.plans import reference_sql as ref
 from starmart.session import new_run_folder, shared_root
@@ -92,6 +92,25 @@ def test_customers_that_pack_well_are_not_broadcast(spark, settings):
     assert re.search(r"SortMergeJoin \[cust_no#\d+L, __part#\d+", plan)
 
 
+def test_keys_of_many_customers_are_checked_without_a_broadcast(spark, settings):
+    """The key check counts fact rows per key, so that it never needs all customers in one place."""
+    folder = new_run_folder(spark, "fact-keys-test")
+    spark.range(200_000).select(F.col("id").alias("customer_id"), F.lit("Norway").alias("country")).write.parquet(folder)
+    customers = spark.read.parquet(folder)
+    settings(autoBroadcastJoinThreshold="2m", adaptive__autoBroadcastJoinThreshold="-1")
+    assert star.fits_every_task(customers.select("customer_id"))
+    # Made up for this test: customer 200000 has two rows and no entry, and one row has no customer.
+    buyers = spark.createDataFrame([(1,), (1,), (2,), (200_000,), (200_000,), (None,)], "customer_id long")
+    fact = buyers.select("customer_id", F.lit("P").alias("product_id"), F.lit(20040101).alias("order_date_key"), F.lit(5).cast("long").alias("country_key"))
+    report = quality.check_fact_keys({
+        "fact_orders": fact, "dim_customers": customers, "dim_products": spark.createDataFrame([("P",)], "product_id string"),
+        "dim_dates": spark.createDataFrame([(20040101,)], "date_key int"), "dim_countries": spark.createDataFrame([(5,)], "country_key long"),
+    })
+    assert {r.subject: r.observed for r in report.collect()} == {"fact_orders": 6, "customer_id": 3, "product_id": 0, "order_date_key": 0, "country_key": 0}
+    plan = report.where("subject = 'customer_id'")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[\w+#\d+L\], \[\w+#\d+L\], LeftAnti", plan), re.findall(r"\w+Join.*", plan)
+
+
 def test_a_year_is_written_by_several_tasks(spark, settings):
     settings(adaptive__advisoryPartitionSizeInBytes="2k")
     rows = spark.range(20000).select((20040101 + F.col("id") % 28).cast("int").alias("order_date_key"), F.col("id").alias("order_id"))
