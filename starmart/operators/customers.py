@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import zero_total, contact_name, strip, to_total
 from starmart.operators.orders import customer_totals, order_totals
 from starmart.operators.ranking import count_below
-from starmart.operators.star import unique_customers
+from starmart.operators.star import by_room, unique_customers
 
 
 
@@ -135,7 +135,7 @@ def credit_limit_exposure(balance: DataFrame, customers: DataFrame) -> DataFrame
         F.col("customerNumber").alias("customer_id"), F.col("creditLimit").alias("credit_limit")
     ).where(F.col("credit_limit").isNotNull())
     return (
-        balance.join(limits, "customer_id")
+        balance.join(by_room(limits), "customer_id")
         .where(F.col("balance") > F.col("credit_limit"))
         .select("customer_id", "credit_limit", "balance", to_total(F.col("balance") - F.col("credit_limit")).alias("excess"))
     )

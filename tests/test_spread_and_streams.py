@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import customers as customer_reports
 from starmart.operators import learn, quality, star
 from starmart.plans import queries as q
 from starmart.plans import reference_sql as ref
@@ -92,6 +93,19 @@ def test_customers_that_pack_well_are_not_broadcast(spark, settings):
     assert re.search(r"SortMergeJoin \[cust_no#\d+L, __part#\d+", plan)
 
 
+def test_credit_limits_of_many_customers_are_not_broadcast(spark, settings):
+    folder = new_run_folder(spark, "credit-limits-test")
+    limit = F.lit(10).cast("decimal(10,2)").alias("creditLimit")
+    spark.range(200_000).select(F.col("id").alias("customerNumber"), limit).write.parquet(folder)
+    customers = spark.read.parquet(folder)
+    settings(autoBroadcastJoinThreshold="2m", adaptive__autoBroadcastJoinThreshold="-1")
+    assert star.fits_every_task(customers)
+    balance = spark.range(1_000_000).select(F.col("id").alias("customer_id"), (F.col("id") % 20).cast("decimal(38,2)").alias("balance"))
+    over = customer_reports.credit_limit_exposure(balance, customers)
+    assert over.count() == 200_000 * 9 // 20
+    assert "BroadcastHashJoin" not in over._jdf.queryExecution().executedPlan().toString()
+
+
 def test_keys_of_many_customers_are_checked_without_a_broadcast(spark, settings):
     """The key check counts fact rows per key, so that it never needs all customers in one place."""
     folder = new_run_folder(spark, "fact-keys-test")
