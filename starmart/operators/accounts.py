@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import country_group, strip, to_total, zero_total
 from starmart.operators.components import connected_components
-from starmart.operators.star import unique_customers
+from starmart.operators.star import by_room, unique_customers
 
 PLACE = ["country", "city"]
 
@@ -45,8 +45,8 @@ def master_accounts(customers: DataFrame) -> DataFrame:
     )
     names = known.groupBy(*PLACE, "name").agg(F.min("customer_id").alias("id"))
     firms = connected_components(similar_names(names)).select("id", F.col("component").alias("master_id"))
-    masters = names.join(firms, "id", "left").select(*PLACE, "name", F.coalesce("master_id", "id").alias("master_id"))
-    return known.join(masters, [*PLACE, "name"]).select("customer_id", "master_id")
+    masters = names.join(by_room(firms), "id", "left").select(*PLACE, "name", F.coalesce("master_id", "id").alias("master_id"))
+    return by_room(known).join(masters, [*PLACE, "name"]).select("customer_id", "master_id")
 
 
 def firm_sales(accounts: DataFrame, fact: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import accounts
 from starmart.operators import customers as customer_reports
 from starmart.operators import learn, quality, star
 from starmart.plans import queries as q
@@ -106,6 +107,20 @@ def test_credit_limits_of_many_customers_are_not_broadcast(spark, settings):
     assert "BroadcastHashJoin" not in over._jdf.queryExecution().executedPlan().toString()
 
 
+def test_names_of_many_customers_are_not_broadcast(spark, settings):
+    """Customers meet the firm of their name by shuffling both sides, however small their files are."""
+    folder = new_run_folder(spark, "firm-names-test")
+    name = F.concat(F.lit("Firm "), (F.col("id") % 5 * 111).cast("string")).alias("customerName")
+    spark.range(200_000).select(F.col("id").alias("customerNumber"), name, F.lit("Oslo").alias("city"), F.lit("Norway").alias("country")).write.parquet(folder)
+    customers = spark.read.parquet(folder)
+    settings(autoBroadcastJoinThreshold="4m", adaptive__autoBroadcastJoinThreshold="-1")
+    assert star.fits_every_task(customers)
+    firms = accounts.master_accounts(customers)
+    assert {tuple(r) for r in firms.groupBy("master_id").count().collect()} == {(k, 40_000) for k in range(5)}
+    plan = firms._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[country#\d+, city#\d+, name#\d+\]", plan), re.findall(r"\w+Join.*", plan)
+
+
 def test_keys_of_many_customers_are_checked_without_a_broadcast(spark, settings):
     """The key check counts fact rows per key, so that it never needs all customers in one place."""
     folder = new_run_folder(spark, "fact-keys-test")
